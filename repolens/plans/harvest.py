@@ -120,3 +120,13 @@ def harvest_enrich_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_repos(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flat clean table derived from the nested repository records."""
     return flatten_repos(read_table(spark, base_dir, "repositories"))
+
+
+def load_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every repository record into a document collection and report the count."""
+    from repolens.session import run_dir
+    from repolens.sources.documents import write_documents
+
+    path = run_dir(spark, "documents")
+    written = write_documents(read_table(spark, base_dir, "repositories"), path)
+    return spark.createDataFrame([(path, written)], "collection string, documents_written bigint")
