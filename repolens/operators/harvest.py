@@ -14,10 +14,10 @@ RECORD_COLUMNS = ["reponame", "landed_id", "edge_index", "stargazerCount", "crea
 
 def candidate_nodes(pages: DataFrame, with_node: bool = False) -> DataFrame:
     """Nodes of successful pages that have a primary language and a key."""
-    nodes = search_nodes(pages)
+    nodes = search_nodes(pages).filter(F.col("node.primaryLanguage").isNotNull())
     extra = [F.col("node")] if with_node else []
     flat = nodes.select("landed_id", "edge_index", *node_columns(), *extra)
-    return flat.filter(F.col("primary_language").isNotNull() & F.col("reponame").isNotNull())
+    return flat.filter(F.col("reponame").isNotNull())
 
 
 def new_records(pages: DataFrame, ledger: DataFrame, with_node: bool = False) -> DataFrame:

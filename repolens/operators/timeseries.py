@@ -149,9 +149,9 @@ def seasonal_decompose(series: DataFrame, time_col: str, value: str, period: int
     else:
         trend = total / float(period)
     s = s.withColumn("trend", F.when(lagged.isNotNull() & led.isNotNull(), trend))
-    s = s.withColumn("T", F.count(F.lit(1)).over(whole))
+    s = s.withColumn("n_periods", F.count(F.lit(1)).over(whole))
     s = s.withColumn("has_zero", F.max((F.col("observed") == 0).cast("int")).over(whole))
-    s = s.filter(F.col("T") >= 2 * period)
+    s = s.filter(F.col("n_periods") >= 2 * period)
     if mult:
         s = s.filter(F.col("has_zero") == 0)
     detr = F.try_divide(F.col("observed"), F.col("trend")) if mult else F.col("observed") - F.col("trend")
