@@ -215,22 +215,53 @@ def compare_clusterings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 GRIDS = {
-    "kmeans": [{"k": k, "init": init, "restarts": 10} for k in (2, 3, 4) for init in ("k-means||", "random")],
+    "kmeans": [{"k": k, "init": init, "restarts": 3} for k in (2, 3, 4) for init in ("k-means||", "random")],
     "dbscan": [{"eps": e, "min_samples": m} for e in (0.2, 0.5, 1.0) for m in (3, 5, 10)],
     "agglomerative": [{"k": k, "linkage": lk} for k in (3, 4, 5) for lk in ("ward", "complete", "average")],
 }
 
 
-def fold_score(fold: DataFrame, method: str, params: dict) -> float:
-    """Min-max scale the held-out fold, refit on it and score by silhouette; one label scores -1."""
-    df = transforms.minmax_scale(fold, FEATURES).persist()
+def _fold_silhouette(df: DataFrame, labels: DataFrame) -> float:
+    """Silhouette of one held-out fold; a single label (noise included) scores -1."""
+    joined = df.join(labels, ID).persist()
     try:
-        labels = fit_labels(df, method, params)
-        joined = df.join(labels, ID).persist()
-        k = joined.agg(F.count_distinct("cluster")).first()[0]
-        if k < 2:
+        if joined.agg(F.count_distinct("cluster")).first()[0] < 2:
             return -1.0
         return float(metrics.silhouette_estimate(joined, ID, "cluster", FEATURES).first()["silhouette"])
+    finally:
+        joined.unpersist()
+
+
+def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict]) -> list[float]:
+    """Score every candidate on one held-out fold, refitting min-max scaling and the model on it.
+
+    Work that does not depend on a candidate is shared: the scaled fold,
+    one neighbour-count pass per ``eps`` and one set of summaries for all
+    linkages.
+    """
+    df = transforms.minmax_scale(fold, FEATURES).persist()
+    try:
+        if algorithm == "dbscan":
+            pts = clustering.prepare_points(df, ID, FEATURES)
+            counts = {}
+            out = []
+            for p in grid:
+                if p["eps"] not in counts:
+                    counts[p["eps"]] = clustering.neighbour_counts(pts, FEATURES, p["eps"])
+                labels = clustering.dbscan(df, ID, FEATURES, p["eps"], p["min_samples"], points=pts,
+                                           counts=counts[p["eps"]])
+                out.append(_fold_silhouette(df, labels))
+            return out
+        if algorithm == "agglomerative":
+            assign, centres, weights, _ = clustering.summarise(df, ID, FEATURES)
+            assign = assign.persist()
+            out = []
+            for p in grid:
+                groups = clustering.merge_summaries(centres, weights, p["k"], p["linkage"])
+                out.append(_fold_silhouette(df, clustering.label_from_summaries(assign, ID, groups)))
+            assign.unpersist()
+            return out
+        return [_fold_silhouette(df, fit_labels(df, algorithm, p)) for p in grid]
     finally:
         df.unpersist()
 
@@ -252,17 +283,16 @@ def grid_search(spark: SparkSession, base_dir: str, algorithms=("kmeans", "dbsca
     rows = []
     try:
         for algo in algorithms:
-            scored = []
-            for params in GRIDS[algo]:
-                s = [fold_score(with_fold.filter(F.col("_fold") == f).drop("_fold"), algo, params)
-                     for f in range(folds)]
-                scored.append((params, sum(s) / len(s)))
-            best_i = max(range(len(scored)), key=lambda i: (scored[i][1], -i))
+            grid = GRIDS[algo]
+            per_fold = [fold_scores(with_fold.filter(F.col("_fold") == f).drop("_fold"), algo, grid)
+                        for f in range(folds)]
+            means = [sum(s[i] for s in per_fold) / folds for i in range(len(grid))]
+            best_i = max(range(len(grid)), key=lambda i: (means[i], -i))
             full = transforms.minmax_scale(with_fold.drop("_fold"), FEATURES).persist()
-            refit = score_labels(full, fit_labels(full, algo, scored[best_i][0]))["silhouette"]
+            refit = score_labels(full, fit_labels(full, algo, grid[best_i]))["silhouette"]
             full.unpersist()
-            for i, (params, mean) in enumerate(scored):
-                rows.append((algo, repr(params), float(mean), i == best_i, refit if i == best_i else None))
+            for i, params in enumerate(grid):
+                rows.append((algo, repr(params), float(means[i]), i == best_i, refit if i == best_i else None))
     finally:
         with_fold.unpersist()
     return spark.createDataFrame(
