@@ -26,10 +26,12 @@ def new_records(pages: DataFrame, ledger: DataFrame, with_node: bool = False) ->
     The first copy is the lowest ``landed_id``, then the lowest edge
     position, so duplicates inside one page and pages landed twice are both
     handled.  Rows without a primary language are never candidates and so
-    never reach the ledger.  The anti-join and the per-key reduction are
-    both keyed by ``reponame`` and share one exchange.
+    never reach the ledger.  Copies are reduced per key first (partially
+    aggregated, so a repository listed on many pages is no hot spot), then
+    the one-row-per-key result is anti-joined with the ledger on the same
+    key and partitioning.
     """
-    cand = candidate_nodes(pages, with_node)
     cols = RECORD_COLUMNS + (["node"] if with_node else [])
-    cand = cand.select(*cols).join(ledger.select("reponame"), "reponame", "left_anti")
-    return first_per_key(cand, "reponame", ["landed_id", "edge_index"]).select(*cols)
+    cand = candidate_nodes(pages, with_node).select(*cols)
+    firsts = first_per_key(cand, "reponame", ["landed_id", "edge_index"]).select(*cols)
+    return firsts.join(ledger.select("reponame"), "reponame", "left_anti")

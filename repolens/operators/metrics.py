@@ -86,12 +86,17 @@ def fit_centroids(points: DataFrame, label_col: str, cols: Sequence[str]) -> dic
     return {r[label_col]: (r["_n"], np.array([r[c] for c in cols], dtype=float)) for r in rows}
 
 
+BROADCAST_CLUSTERS = 100_000
+
+
 def davies_bouldin(points: DataFrame, label_col: str, cols: Sequence[str]) -> DataFrame:
     """Davies-Bouldin index: ``n_clusters, davies_bouldin`` (null under two clusters).
 
     Centroids are one grouped aggregate (one row per cluster); the spread of
-    each cluster is a second aggregate of distances to its centroid, joined
-    through a broadcast of the centroid table, which has one row per cluster.
+    each cluster is a second aggregate of distances to its centroid.  The
+    centroid table is broadcast only while the number of clusters is at most
+    ``BROADCAST_CLUSTERS``; beyond that it is joined by a shuffle.  The
+    ``k x k`` ratio step runs in blocks of rows with NumPy.
     """
     spark = points.sparkSession
     cents = fit_centroids(points, label_col, cols)
@@ -100,21 +105,22 @@ def davies_bouldin(points: DataFrame, label_col: str, cols: Sequence[str]) -> Da
         return spark.createDataFrame([(k, None)], "n_clusters bigint, davies_bouldin double")
     cdf = spark.createDataFrame([(lab, *[float(x) for x in v]) for lab, (_, v) in cents.items()],
                                 f"{label_col} long, " + ", ".join(f"c_{i} double" for i in range(len(cols))))
-    j = points.withColumn(label_col, F.col(label_col).cast("long")).join(F.broadcast(cdf), label_col)
+    side = F.broadcast(cdf) if k <= BROADCAST_CLUSTERS else cdf
+    j = points.withColumn(label_col, F.col(label_col).cast("long")).join(side, label_col)
     dist = F.sqrt(sum((F.col(c) - F.col(f"c_{i}")) ** 2 for i, c in enumerate(cols)))
     spread = {r[label_col]: r["s"] for r in j.groupBy(label_col).agg(F.avg(dist).alias("s")).collect()}
     labs = list(cents)
-    total = 0.0
-    for i in labs:
-        worst = 0.0
-        for jx in labs:
-            if jx == i:
-                continue
-            sep = float(np.linalg.norm(cents[i][1] - cents[jx][1]))
-            r = 0.0 if sep == 0 else (spread[i] + spread[jx]) / sep
-            worst = max(worst, r)
-        total += worst
-    return spark.createDataFrame([(k, total / k)], "n_clusters bigint, davies_bouldin double")
+    c = np.array([cents[lab][1] for lab in labs])
+    sp = np.array([spread[lab] for lab in labs])
+    worst = np.zeros(k)
+    for lo in range(0, k, 1024):
+        hi = min(k, lo + 1024)
+        sep = np.sqrt(np.maximum(((c[lo:hi, None, :] - c[None, :, :]) ** 2).sum(-1), 0.0))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            r = np.where(sep > 0, (sp[lo:hi, None] + sp[None, :]) / sep, 0.0)
+        r[np.arange(hi - lo), np.arange(lo, hi)] = 0.0
+        worst[lo:hi] = r.max(1)
+    return spark.createDataFrame([(k, float(worst.mean()))], "n_clusters bigint, davies_bouldin double")
 
 
 def cluster_profile(points: DataFrame, label_col: str, cols: Sequence[str], out_label: str = "Cluster") -> DataFrame:

@@ -157,8 +157,7 @@ def seasonal_decompose(series: DataFrame, time_col: str, value: str, period: int
     detr = F.try_divide(F.col("observed"), F.col("trend")) if mult else F.col("observed") - F.col("trend")
     s = s.withColumn("phase", F.col("t") % period).withColumn("detrended", detr)
     phase = s.groupBy(*keys, "phase").agg(F.avg("detrended").alias("m"))
-    centre = phase.groupBy(*keys).agg(F.avg("m").alias("m_bar"))
-    phase = phase.join(centre, keys, "inner")
+    phase = phase.withColumn("m_bar", F.avg("m").over(whole))
     seasonal = F.try_divide(F.col("m"), F.col("m_bar")) if mult else F.col("m") - F.col("m_bar")
     phase = phase.select(*keys, "phase", seasonal.alias("seasonal"))
     out = s.join(phase, keys + ["phase"], "left")

@@ -40,16 +40,24 @@ def count_contributors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rest_sample(rest_pages: DataFrame) -> DataFrame:
-    """Items of each year's REST search, up to the first missing, failed or empty page."""
-    pages = rest_pages.dropDuplicates(["landed_id"])
-    parsed = pages.select("landed_id", "year", "page", "status",
-                          F.from_json("body", landed.REST_SEARCH_BODY).alias("p"))
-    size = F.coalesce(F.size("p.items"), F.lit(0))
-    usable = (F.col("status") == 200) & F.col("p.items").isNotNull() & (F.size("p.items") >= 1)
-    run = landed.contiguous_run(parsed, ["year"], "page", usable, size)
-    items = landed.rest_items(pages)
-    return items.join(run.select("year", "stop_page"), "year").filter(F.col("page") < F.col("stop_page")) \
-        .drop("stop_page")
+    """Items of each year's REST search, up to the first missing, failed or empty page.
+
+    Sizes are read from the JSON before anything is shuffled; one landing is
+    kept per ``(year, page)`` (copies share a ``landed_id``), and only the
+    items of kept pages before the stop survive.
+    """
+    parsed = rest_pages.select("landed_id", "year", "page", "status",
+                               F.from_json("body", landed.REST_SEARCH_BODY).alias("p"))
+    small = parsed.select("year", "page", F.struct(
+        "landed_id", "status", F.coalesce(F.size("p.items"), F.lit(0)).alias("n"),
+        F.col("p.items").isNotNull().alias("has_items")).alias("s"))
+    chosen = small.groupBy("year", "page").agg(F.min("s").alias("s")).select("year", "page", "s.*")
+    usable = (F.col("status") == 200) & F.col("has_items") & (F.col("n") >= 1)
+    run = landed.contiguous_run(chosen, ["year"], "page", usable, F.col("n"))
+    kept = chosen.join(run.select("year", "stop_page"), "year") \
+        .filter(F.col("page") < F.col("stop_page")).select("landed_id")
+    items = landed.rest_items(rest_pages).dropDuplicates(["landed_id", "item_index"])
+    return items.join(kept, "landed_id", "left_semi")
 
 
 def yearly_contributor_sample(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -89,34 +89,34 @@ def contiguous_run(pages: DataFrame, group_cols: list[str], page_col: str,
     Returns one row per group with ``stop_page`` (the first page not used),
     ``pages_used``, ``total`` (sum of ``size`` over used pages) and
     ``stop_ok_empty`` (the stop page exists, is well formed and empty).
-    The pages of one group are few (a listing of a few thousand entries is
-    tens of pages), so they are gathered per group and walked with a
-    higher-order ``aggregate``; no window sort over raw rows is needed.
+
+    The stop is the smallest of: an unusable page, the successor of a page
+    whose successor is missing, and page 1 when it is missing.  Successors
+    are found with an anti-join keyed by ``(group, page)``, so a group with a
+    very large number of pages is spread over many tasks; every reduction is
+    a partially aggregated ``min``, ``sum`` or ``max``.
     """
-    rows = pages.select(*group_cols, F.struct(
-        F.col(page_col).cast("bigint").alias("page"),
-        usable.alias("usable"),
-        size.cast("bigint").alias("size"),
-    ).alias("pg"))
-    grouped = rows.groupBy(*group_cols).agg(F.array_sort(F.collect_list("pg")).alias("pgs"))
-    init = F.struct(F.lit(1).cast("bigint").alias("expect"), F.lit(0).cast("bigint").alias("total"),
-                    F.lit(False).alias("stopped"), F.lit(False).alias("empty_stop"))
-
-    def step(acc, e):
-        skip = acc["stopped"] | (e["page"] < acc["expect"])
-        take = (e["page"] == acc["expect"]) & e["usable"]
-        return F.when(skip, acc).when(take, F.struct(
-            (acc["expect"] + 1).alias("expect"), (acc["total"] + e["size"]).alias("total"),
-            F.lit(False).alias("stopped"), F.lit(False).alias("empty_stop"))).otherwise(F.struct(
-                acc["expect"].alias("expect"), acc["total"].alias("total"), F.lit(True).alias("stopped"),
-                F.coalesce((e["page"] == acc["expect"]) & (e["size"] == 0), F.lit(False)).alias("empty_stop")))
-
-    walked = grouped.select(*group_cols, F.aggregate("pgs", init, step).alias("w"))
-    return walked.select(*group_cols,
-                         F.col("w.expect").alias("stop_page"),
-                         (F.col("w.expect") - 1).alias("pages_used"),
-                         F.col("w.total").alias("total"),
-                         F.col("w.empty_stop").alias("stop_ok_empty"))
+    g = list(group_cols)
+    rows = pages.select(*g, F.col(page_col).cast("bigint").alias("page"), usable.alias("usable"),
+                        size.cast("bigint").alias("size"))
+    present = rows.select(*g, "page").distinct()
+    bad = rows.filter(~F.col("usable")).select(*g, "page")
+    succ = present.select(*g, (F.col("page") + 1).alias("page")).join(present, g + ["page"], "left_anti")
+    keys = present.select(*g).distinct()
+    first_missing = keys.join(present.filter(F.col("page") == 1).select(*g), g, "left_anti") \
+        .select(*g, F.lit(1).cast("bigint").alias("page"))
+    stops = bad.unionByName(succ).unionByName(first_missing).filter(F.col("page") >= 1) \
+        .groupBy(*g).agg(F.min("page").alias("stop_page"))
+    joined = rows.join(stops, g)
+    before = F.col("page") < F.col("stop_page")
+    at_stop = F.col("page") == F.col("stop_page")
+    empty_stop = at_stop & F.coalesce(F.col("size") == 0, F.lit(False)) & F.coalesce(
+        F.col("usable") | (F.col("size") == 0), F.lit(False))
+    out = joined.groupBy(*g, "stop_page").agg(
+        F.coalesce(F.sum(F.when(before, F.col("size"))), F.lit(0)).cast("bigint").alias("total"),
+        F.max(empty_stop).alias("stop_ok_empty"))
+    return out.select(*g, "stop_page", (F.col("stop_page") - 1).alias("pages_used"), "total",
+                      F.coalesce("stop_ok_empty", F.lit(False)).alias("stop_ok_empty"))
 
 
 def count_contributors(contributor_pages: DataFrame) -> DataFrame:
@@ -125,13 +125,15 @@ def count_contributors(contributor_pages: DataFrame) -> DataFrame:
     A page is usable when its status is 200 and its body is a JSON array with
     at least one element.  Counting stops at the first missing, empty or
     unusable page; ``complete`` is true when the stop is an empty 200 page.
-    Logins are not deduplicated.
+    Logins are not deduplicated.  The JSON length is taken before anything
+    is shuffled, so only small rows cross the network.
     """
-    pages = contributor_pages.select("landed_id", "reponame", "page", "status", "body") \
-        .dropDuplicates(["landed_id"])
     n = F.json_array_length("body")
-    usable = (F.col("status") == 200) & F.coalesce(n >= 1, F.lit(False))
-    size = F.when(F.col("status") == 200, n)
-    run = contiguous_run(pages, ["reponame"], "page", usable, size)
+    small = contributor_pages.select("reponame", "page", F.struct(
+        "landed_id", "status", F.when(F.col("status") == 200, n).alias("n")).alias("p"))
+    # One landing per (repository, page): copies share a landed_id; a page landed again keeps its first.
+    pages = small.groupBy("reponame", "page").agg(F.min("p").alias("p")).select("reponame", "page", "p.*")
+    usable = (F.col("status") == 200) & F.coalesce(F.col("n") >= 1, F.lit(False))
+    run = contiguous_run(pages, ["reponame"], "page", usable, F.col("n"))
     return run.select("reponame", F.col("total").alias("contributors"), "pages_used",
                       F.col("stop_ok_empty").alias("complete"))
