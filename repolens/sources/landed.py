@@ -1,8 +1,8 @@
 """Landed API pages: JSON bodies stored one page per row.
 
-The live crawlers of the original workflow were serial HTTP clients; here the
-pages are data that arrived in a landing table, and turning them into rows is
-an ordinary distributed parse (``from_json`` + ``posexplode``).
+Pages fetched from the search and contributor APIs land in tables, one page
+per row; turning them into rows is an ordinary distributed parse
+(``from_json`` + ``posexplode``), so no HTTP client is part of a job.
 """
 
 from __future__ import annotations

@@ -129,3 +129,41 @@ def test_cluster_count_ignores_noise(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate([-1, 0, 0, 2, -1])], "id long, cluster int")
     assert metrics.cluster_count(df).first().n_clusters == 2
     assert metrics.cluster_count(df.filter("id < 0")).first().n_clusters == 0
+
+
+def numpy_kmeans(x, k, starts=10, iters=300, seed=0):
+    """Plain Lloyd iteration with k-means++ seeding; returns the lowest within-cluster sum of squares."""
+    rng = np.random.default_rng(seed)
+    best = np.inf
+    for _ in range(starts):
+        centres = [x[rng.integers(len(x))]]
+        for _ in range(1, k):
+            d = np.min(((x[:, None, :] - np.array(centres)[None]) ** 2).sum(-1), 1)
+            centres.append(x[rng.choice(len(x), p=d / d.sum())] if d.sum() > 0 else x[rng.integers(len(x))])
+        c = np.array(centres)
+        for _ in range(iters):
+            lab = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+            new = np.array([x[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(k)])
+            if np.allclose(new, c):
+                break
+            c = new
+        best = min(best, float(((x - c[lab]) ** 2).sum()))
+    return best
+
+
+def test_final_clustering_is_stable_and_near_the_best_cost(spark, data_dir):
+    import os
+
+    from repolens.plans import models
+    from repolens.roles import FEATURES
+
+    base = os.path.join(data_dir, "sf0.01")
+    labelled = models.final_clustering_table(spark, base).toPandas()
+    x = labelled[FEATURES].to_numpy(float)
+    lab = labelled["cluster"].to_numpy()
+    means = np.array([x[lab == j].mean(0) for j in range(3)])
+    assert all((lab == j).any() for j in range(3))
+    d = ((x[:, None, :] - means[None]) ** 2).sum(-1)
+    assert np.all(d[np.arange(len(x)), lab] <= d.min(1) + 1e-9)
+    wcss = float(((x - means[lab]) ** 2).sum())
+    assert wcss <= 1.02 * numpy_kmeans(x, 3)

@@ -29,6 +29,7 @@ def test_counts_csv_round_trip_and_failfast(spark, scratch):
     path = os.path.join(scratch, "c")
     files.write_csv(df, path)
     assert sorted(map(tuple, files.read_counts_csv(spark, path).collect())) == sorted(map(tuple, df.collect()))
+    # A deliberately broken count, made up for the test.
     bad = os.path.join(scratch, "bad.csv")
     with open(bad, "w") as fh:
         fh.write("Repository,Contributors\na/b,many\n")

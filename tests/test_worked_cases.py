@@ -51,7 +51,9 @@ def test_priority_enrichment_uses_key_presence(spark):
 
 
 def test_contributor_pages_stop_at_the_empty_page(spark):
-    body = lambda n: "[" + ",".join('{"login":"u%d"}' % i for i in range(n)) + "]"
+    def body(n):
+        return "[" + ",".join('{"login":"u%d"}' % i for i in range(n)) + "]"
+
     rows = [(i, "o/r", p, 200, body(n)) for i, (p, n) in enumerate([(1, 100), (2, 100), (3, 7), (4, 0)])]
     rows.append((9, "o/r", 3, 200, body(7)))  # landed twice: an exact copy with its own id is ignored by page order
     rows += [(20, "x/y", 1, 200, body(3)), (21, "x/y", 2, 403, '{"message": "quota"}'), (22, "x/y", 3, 200, body(5))]
