@@ -148,17 +148,16 @@ def pca_variance(df: DataFrame, cols: Sequence[str], threshold: float = 0.95) ->
     """Explained-variance ratio of every principal component and how many reach ``threshold``.
 
     Only the ``d x d`` covariance leaves Spark; rows are never projected.
+    The cut uses :func:`repolens.operators.timeseries.cumulative_cutoff`.
     """
+    from repolens.operators.timeseries import cumulative_cutoff
+
     spark = df.sparkSession
-    eig = np.sort(np.linalg.eigvalsh(covariance_matrix(df, cols)))[::-1]
-    eig = np.maximum(eig, 0.0)
+    eig = np.maximum(np.sort(np.linalg.eigvalsh(covariance_matrix(df, cols)))[::-1], 0.0)
     total = float(eig.sum())
-    rows = []
     if total <= 0:
-        rows = [(i + 1, None, None, False) for i in range(len(cols))]
-    else:
-        ratio = eig / total
-        cum = np.cumsum(ratio)
-        reach = int(np.argmax(cum >= threshold - 1e-12)) + 1 if (cum >= threshold - 1e-12).any() else len(cols)
-        rows = [(i + 1, float(ratio[i]), float(cum[i]), i + 1 <= reach) for i in range(len(cols))]
-    return spark.createDataFrame(rows, "component int, ratio double, cumulative double, selected boolean")
+        return spark.createDataFrame([(i + 1, None, None, False) for i in range(len(cols))],
+                                     "component int, ratio double, cumulative double, selected boolean")
+    ratios = spark.createDataFrame([(i + 1, float(r)) for i, r in enumerate(eig / total)], "component int, ratio double")
+    return cumulative_cutoff(ratios, "component", "ratio", threshold).select(
+        "component", "ratio", "cumulative", "selected")

@@ -16,6 +16,38 @@ from pyspark.sql import functions as F
 from repolens.functions.columns import month_name
 
 
+def filter_years(df: DataFrame, ts: str, before: int | None = None, exclude: Sequence[int] = (),
+                 only: int | None = None) -> DataFrame:
+    """Keep rows by calendar year of ``ts``: before a year, outside some years, or in one year."""
+    y = F.year(F.col(ts))
+    cond = F.col(ts).isNotNull()
+    if before is not None:
+        cond = cond & (y < before)
+    if exclude:
+        cond = cond & ~y.isin(list(exclude))
+    if only is not None:
+        cond = cond & (y == only)
+    return df.filter(cond)
+
+
+def cumulative_cutoff(df: DataFrame, order: str, value: str, threshold: float = 0.95,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """Running sum of ``value`` in ``order`` and whether each row is within the first that reaches it.
+
+    Adds ``cumulative`` and ``selected``; the cut is the first 1-based
+    position whose running sum reaches ``threshold`` (every row when none
+    does).  Meant for short ordered tables such as explained variances.
+    """
+    keys = list(by)
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(order)
+    run = df.withColumn("cumulative", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_pos", F.row_number().over(w))
+    whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    cut = F.coalesce(F.min(F.when(F.col("cumulative") >= threshold - 1e-12, F.col("_pos"))).over(whole),
+                     F.max("_pos").over(whole))
+    return run.withColumn("selected", F.col("_pos") <= cut).drop("_pos")
+
+
 def daily_counts(df: DataFrame, ts: str) -> DataFrame:
     """Rows per UTC day for days that have any: ``day, year, n``."""
     day = F.to_date(F.col(ts))

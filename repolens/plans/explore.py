@@ -252,12 +252,20 @@ def mann_whitney(spark: SparkSession, base_dir: str) -> DataFrame:
     return inference.mann_whitney(as_num, TEST_FLAGS, group)
 
 
-def sampled_ztest(spark: SparkSession, base_dir: str, seed: int = 42, k: float = 1.5) -> DataFrame:
+def _hash_sample(df: DataFrame, m: int, seed: int) -> DataFrame:
+    """The ``m`` rows with the smallest ``md5('<seed>:<repo_id>')``, ties by id."""
+    keyed = df.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("repo_id").cast("string"))))
+    return global_position(keyed, ["_h", "repo_id"], out="_pos").filter(F.col("_pos") < m).drop("_h", "_pos")
+
+
+def sampled_ztest(spark: SparkSession, base_dir: str, seed: int = 42, k: float = 1.5,
+                  balance: str = "upper") -> DataFrame:
     """z-tests of eight flags: a size-matched hash sample of contributor outliers vs the rest.
 
     The sample takes the rows of the upper cohort with the smallest
     ``md5('<seed>:<id>')``; it is reproducible and exactly sized, which
-    ``DataFrame.sample`` is not.
+    ``DataFrame.sample`` is not.  With ``balance="both"`` the other cohort is
+    cut to the same size the same way.
     """
     df = repo_flat(spark, base_dir)
     _, _, _, upper = stats.fit_fences(df, ["contributors"], k)["contributors"]
@@ -270,10 +278,11 @@ def sampled_ztest(spark: SparkSession, base_dir: str, seed: int = 42, k: float =
     m = min(sizes["a"], sizes["r"])
     above = df.filter(above_c)
     if m < sizes["a"]:
-        keyed = above.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("repo_id").cast("string"))))
-        above = global_position(keyed, ["_h", "repo_id"], out="_pos").filter(F.col("_pos") < m) \
-            .drop("_h", "_pos")
+        above = _hash_sample(above, m, seed)
+    rest = df.filter(rest_c)
+    if balance == "both" and m < sizes["r"]:
+        rest = _hash_sample(rest, m, seed)
     sample = above.select(F.lit(1).alias("_g"), *TEST_FLAGS)
-    rest = df.filter(rest_c).select(F.lit(2).alias("_g"), *TEST_FLAGS)
+    rest = rest.select(F.lit(2).alias("_g"), *TEST_FLAGS)
     both = sample.unionByName(rest)
     return inference.proportion_ztest(both, TEST_FLAGS, F.col("_g") == 1, F.col("_g") == 2)

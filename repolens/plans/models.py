@@ -222,7 +222,11 @@ GRIDS = {
 
 
 def _fold_silhouette(df: DataFrame, labels: DataFrame) -> float:
-    """Silhouette of one held-out fold; a single label (noise included) scores -1."""
+    """Silhouette of one held-out fold; a single label (noise included) scores -1.
+
+    This is the default ``scorer`` of :func:`grid_search`; any callable
+    ``(scaled fold, labels) -> float`` can replace it.
+    """
     joined = df.join(labels, ID).persist()
     try:
         if joined.agg(F.count_distinct("cluster")).first()[0] < 2:
@@ -232,13 +236,14 @@ def _fold_silhouette(df: DataFrame, labels: DataFrame) -> float:
         joined.unpersist()
 
 
-def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict]) -> list[float]:
+def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict], scorer=None) -> list[float]:
     """Score every candidate on one held-out fold, refitting min-max scaling and the model on it.
 
     Work that does not depend on a candidate is shared: the scaled fold,
     one neighbour-count pass per ``eps`` and one set of summaries for all
     linkages.
     """
+    score = scorer or _fold_silhouette
     df = transforms.minmax_scale(fold, FEATURES).persist()
     try:
         if algorithm == "dbscan":
@@ -250,7 +255,7 @@ def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict]) -> list[float
                     counts[p["eps"]] = clustering.neighbour_counts(pts, FEATURES, p["eps"])
                 labels = clustering.dbscan(df, ID, FEATURES, p["eps"], p["min_samples"], points=pts,
                                            counts=counts[p["eps"]])
-                out.append(_fold_silhouette(df, labels))
+                out.append(score(df, labels))
             return out
         if algorithm == "agglomerative":
             assign, centres, weights, _ = clustering.summarise(df, ID, FEATURES)
@@ -258,16 +263,16 @@ def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict]) -> list[float
             out = []
             for p in grid:
                 groups = clustering.merge_summaries(centres, weights, p["k"], p["linkage"])
-                out.append(_fold_silhouette(df, clustering.label_from_summaries(assign, ID, groups)))
+                out.append(score(df, clustering.label_from_summaries(assign, ID, groups)))
             assign.unpersist()
             return out
-        return [_fold_silhouette(df, fit_labels(df, algorithm, p)) for p in grid]
+        return [score(df, fit_labels(df, algorithm, p)) for p in grid]
     finally:
         df.unpersist()
 
 
 def grid_search(spark: SparkSession, base_dir: str, algorithms=("kmeans", "dbscan", "agglomerative"),
-                folds: int = 3) -> DataFrame:
+                folds: int = 3, scorer=None) -> DataFrame:
     """Mean silhouette of each candidate over contiguous folds; the best per algorithm is refitted.
 
     Folds are contiguous ranges of ``repo_id`` order, numbered with a
@@ -284,7 +289,7 @@ def grid_search(spark: SparkSession, base_dir: str, algorithms=("kmeans", "dbsca
     try:
         for algo in algorithms:
             grid = GRIDS[algo]
-            per_fold = [fold_scores(with_fold.filter(F.col("_fold") == f).drop("_fold"), algo, grid)
+            per_fold = [fold_scores(with_fold.filter(F.col("_fold") == f).drop("_fold"), algo, grid, scorer)
                         for f in range(folds)]
             means = [sum(s[i] for s in per_fold) / folds for i in range(len(grid))]
             best_i = max(range(len(grid)), key=lambda i: (means[i], -i))

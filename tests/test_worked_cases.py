@@ -181,3 +181,38 @@ def test_cohorts_leave_out_larger_values_and_nulls(spark):
     df = spark.createDataFrame([(1, 100), (2, 5), (3, 101), (4, None)], "repo_id long, contributors long")
     got = {r.repo_id: r.cohort for r in cohorts.value_cohorts(df, "contributors").collect()}
     assert got == {1: "eq_100", 2: "lt_100"}
+
+
+def test_yearly_shards_keep_their_label(spark, scratch):
+    import os
+
+    from repolens.sources.archive import read_event_archive, read_partitioned_archive, write_partitioned_archive
+
+    rows = [("CreateEvent", True, (1,), (1,), "2017-12-25 00:00:00")]
+    schema = "type string, public boolean, repo struct<id:bigint>, actor struct<id:bigint>, created_at string"
+    for y in ("2018", "2019"):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, y))
+    events = read_event_archive(spark, {y: os.path.join(scratch, y) for y in ("2018", "2019")})
+    assert sorted(r.year for r in events.collect()) == ["2018", "2019"]
+    write_partitioned_archive(events, os.path.join(scratch, "by_year"))
+    back = read_partitioned_archive(spark, os.path.join(scratch, "by_year"))
+    assert dict(back.dtypes)["year"] == "string"
+    assert back.filter("year = '2018'").count() == 1
+
+
+def test_flatten_and_year_filters(spark):
+    from repolens.operators.clean import flatten
+
+    df = spark.createDataFrame([((("a", "b"), 1), 2)], "s struct<t:struct<x:string,y:string>,n:int>, m int")
+    assert flatten(df).columns == ["s_t_x", "s_t_y", "s_n", "m"]
+    ts = spark.createDataFrame([("2023-05-01",), ("2024-02-01",), (None,)], "d string").select(F.to_timestamp("d").alias("ts"))
+    assert timeseries.filter_years(ts, "ts", before=2024).count() == 1
+    assert timeseries.filter_years(ts, "ts", exclude=[2023]).count() == 1
+    assert timeseries.filter_years(ts, "ts", only=2024).count() == 1
+
+
+def test_cumulative_cutoff(spark):
+    df = spark.createDataFrame([(1, 0.6), (2, 0.3), (3, 0.1)], "i int, r double")
+    out = timeseries.cumulative_cutoff(df, "i", "r", 0.85).orderBy("i").collect()
+    assert [r.selected for r in out] == [True, True, False]
+    assert out[-1].cumulative == pytest.approx(1.0)
