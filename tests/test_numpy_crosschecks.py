@@ -194,3 +194,62 @@ def test_dbscan_matches_brute_force_on_the_table(spark, base):
     for i in np.where(~core)[0]:
         nc = np.where(near[i] & core)[0]
         assert (lab[i] == -1) if len(nc) == 0 else (lab[i] in set(lab[nc]))
+
+
+def golden_max(f, lo, hi, tol=1e-10):
+    g = (math.sqrt(5) - 1) / 2
+    a, b = lo, hi
+    c, d = b - g * (b - a), a + g * (b - a)
+    while b - a > tol:
+        if f(c) > f(d):
+            b, d = d, c
+            c = b - g * (b - a)
+        else:
+            a, c = c, d
+            d = a + g * (b - a)
+    return (a + b) / 2
+
+
+def numpy_mi(x, y):
+    n = len(x)
+    joint = pd.crosstab(x.fillna("<null>"), y.fillna(-1e300)).to_numpy(float)
+    px, py = joint.sum(1), joint.sum(0)
+    nz = joint > 0
+    return max(float((joint[nz] / n * np.log(n * joint[nz] / np.outer(px, py)[nz])).sum()), 0.0)
+
+
+def test_binned_mutual_information_matches_numpy(spark, base, flat):
+    from repolens.roles import CATEGORICAL
+
+    q = {c: np.percentile(flat[c].dropna(), [25, 75]) for c in NUMERIC}
+    extreme = np.zeros(len(flat), dtype=bool)
+    for c in NUMERIC:
+        q1, q3 = q[c]
+        extreme |= (flat[c] > q3 + 3 * (q3 - q1)).fillna(False).to_numpy()
+    rest = flat[~extreme].reset_index(drop=True)
+    coded = {}
+    for c in NUMERIC:
+        col = rest[c].astype(float)
+        v = col.dropna().to_numpy() + 1
+        if len(np.unique(v)) > 1:
+            grid = np.linspace(-10, 10, 2001)
+            start = grid[np.argmax([boxcox_llf(l, v) for l in grid])]
+            lam = golden_max(lambda l: boxcox_llf(l, v), start - 0.02, start + 0.02)
+            y = np.log(v) if lam == 0 else (v ** lam - 1) / lam
+            col = col.copy()
+            col[col.notna()] = (y - y.mean()) / y.std()
+        lo, hi = col.min(), col.max()
+        w = (hi - lo) / 5
+        code = sum((col >= lo + i * w).astype(int) for i in range(1, 5)) if hi > lo else (col * 0).fillna(0).astype(int)
+        coded[c] = code.where(col.notna())
+    want = {}
+    for cat in CATEGORICAL:
+        x = rest[cat].astype(object).map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else str(v))
+        for c in NUMERIC:
+            mi = numpy_mi(x, coded[c])
+            if mi > 1e-12:
+                want[(cat, c)] = mi
+    got = {(r.categorical, r.numeric): r.mi for r in explore.binned_mutual_information(spark, base).collect()}
+    assert set(got) == set(want)
+    for key, mi in want.items():
+        assert got[key] == pytest.approx(mi, abs=1e-9)
