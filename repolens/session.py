@@ -47,23 +47,19 @@ def build_session(master: str | None = None, app_name: str = "repolens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only when the session names no
-    such folder (a local run) is a fresh temporary folder set.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder).  Only when the session names no such folder (a local run) is a
+    fresh temporary folder made and set as the context's checkpoint folder.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        try:
-            path = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            path = None
+        path = sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="repolens-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(path)
-    except Exception:
-        pass
+        sc.setCheckpointDir(path)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -14,8 +14,8 @@ def spark():
 
     conf = {"spark.driver.memory": "4g"}
     session = build_session("local[4]", "repolens-tests", shuffle_partitions=8, conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="repolens-test-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="repolens-test-"))
     yield session
 
 
