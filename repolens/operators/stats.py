@@ -12,11 +12,84 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Session setting choosing how exact quantiles are computed: "buffer" (Spark's
+# percentile aggregate) or "ranks" (rank selection over value counts).
+QUANTILE_METHOD_CONF = "spark.repolens.exactQuantiles"
+
+
+def quantile_method(spark) -> str:
+    return spark.conf.get(QUANTILE_METHOD_CONF, "buffer")
+
+
+def quantiles_by_rank(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES,
+                      partitions: int | None = None) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles without holding a column's distinct values in one task.
+
+    Values are reduced to counts per ``(variable, value)`` (partially
+    aggregated), range-partitioned on ``(variable, value)`` and numbered
+    with a running sum inside each partition; the totals of each partition
+    (one number per partition and variable) give every partition its offset.
+    The two ranks around ``(n - 1) p`` are then picked out by a filter, so
+    at most ``2 * len(cols) * len(probs)`` rows reach the driver.
+    """
+    from repolens.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    vals = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("x"))
+                                        for c in cols]))).filter(F.col("x").isNotNull())
+    counts = vals.groupBy("variable", "x").agg(F.count(F.lit(1)).alias("c"))
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n_parts, "variable", "x").withColumn("pid", F.spark_partition_id())
+    w = Window.partitionBy("pid", "variable").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("local", F.coalesce(F.sum("c").over(w), F.lit(0))).checkpoint()
+    totals = local.groupBy("pid", "variable").agg(F.sum("c").alias("t")).collect()
+    offsets, n = {}, {}
+    for r in sorted(totals, key=lambda r: (r["variable"], r["pid"])):
+        offsets[(r["pid"], r["variable"])] = n.get(r["variable"], 0)
+        n[r["variable"]] = n.get(r["variable"], 0) + r["t"]
+    off_df = spark.createDataFrame([(p, v, o) for (p, v), o in offsets.items()] or [(0, "", 0)],
+                                   "pid int, variable string, off bigint")
+    placed = local.join(F.broadcast(off_df), ["pid", "variable"]).withColumn("before", F.col("local") + F.col("off"))
+    wanted = {}
+    for c in cols:
+        if not n.get(c):
+            continue
+        for p in probs:
+            h = (n[c] - 1) * p
+            lo = int(math.floor(h))
+            wanted.setdefault(c, set()).update({lo, min(lo + 1, n[c] - 1)})
+    cond = F.lit(False)
+    for c, ranks in wanted.items():
+        for r in ranks:
+            cond = cond | ((F.col("variable") == c) & (F.col("before") <= r) & (F.col("before") + F.col("c") > r))
+    picked = placed.filter(cond).select("variable", "x", "before", "c").collect()
+    out = {}
+    for c in cols:
+        if not n.get(c):
+            out[c] = [None] * len(probs)
+            continue
+        rows = [r for r in picked if r["variable"] == c]
+
+        def at(rank):
+            return next(r["x"] for r in rows if r["before"] <= rank < r["before"] + r["c"])
+
+        res = []
+        for p in probs:
+            h = (n[c] - 1) * p
+            lo = int(math.floor(h))
+            a, b = at(lo), at(min(lo + 1, n[c] - 1))
+            res.append(a + (h - lo) * (b - a))
+        out[c] = res
+    return out
+
 
 def _q(c: str, probs: Sequence[float], approx: bool, accuracy: int) -> Column:
     col = F.col(c).cast("double")
@@ -37,6 +110,10 @@ def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float] =
 
     A column without non-null values gives null values.
     """
+    if not approx and quantile_method(df.sparkSession) == "ranks":
+        fitted = quantiles_by_rank(df, cols, probs)
+        rows = [(c, float(p), fitted[c][j]) for c in cols for j, p in enumerate(probs)]
+        return df.sparkSession.createDataFrame(rows, "variable string, p double, value double")
     wide = df.agg(*[_q(c, probs, approx, accuracy).alias(f"q_{i}") for i, c in enumerate(cols)])
     structs = [F.struct(F.lit(c).alias("variable"), F.lit(float(p)).alias("p"),
                         F.col(f"q_{i}")[j].cast("double").alias("value"))
@@ -49,7 +126,11 @@ def fit_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = Q
     """Quantiles as driver-side numbers, for use as literals in later steps.
 
     The result is ``len(cols) * len(probs)`` numbers whatever the data size.
+    Exact quantiles use the method named by the session setting
+    ``spark.repolens.exactQuantiles`` (``buffer`` or ``ranks``).
     """
+    if not approx and quantile_method(df.sparkSession) == "ranks":
+        return quantiles_by_rank(df, cols, probs)
     row = df.agg(*[_q(c, probs, approx, 10000).alias(f"q_{i}") for i, c in enumerate(cols)]).first()
     out = {}
     for i, c in enumerate(cols):
@@ -74,11 +155,19 @@ def fit_fences(df: DataFrame, cols: Sequence[str], k: float) -> dict[str, tuple]
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], ks: Sequence[float] = (1.5, 3.0)) -> DataFrame:
     """Long table ``variable, k, q1, q3, iqr, lower, upper``; an IQR of 0 is not special."""
-    wide = df.agg(*[_q(c, (0.25, 0.75), False, 0).alias(f"q_{i}") for i, c in enumerate(cols)])
+    ranks = quantile_method(df.sparkSession) == "ranks"
+    if ranks:
+        fitted = quantiles_by_rank(df, cols, (0.25, 0.75))
+        wide = df.sparkSession.range(1)
+    else:
+        wide = df.agg(*[_q(c, (0.25, 0.75), False, 0).alias(f"q_{i}") for i, c in enumerate(cols)])
     structs = []
     for i, c in enumerate(cols):
-        q1 = F.col(f"q_{i}")[0].cast("double")
-        q3 = F.col(f"q_{i}")[1].cast("double")
+        if ranks:
+            q1, q3 = (F.lit(v).cast("double") for v in fitted[c])
+        else:
+            q1 = F.col(f"q_{i}")[0].cast("double")
+            q3 = F.col(f"q_{i}")[1].cast("double")
         for k in ks:
             structs.append(F.struct(
                 F.lit(c).alias("variable"), F.lit(float(k)).alias("k"), q1.alias("q1"), q3.alias("q3"),
@@ -89,12 +178,15 @@ def iqr_fences(df: DataFrame, cols: Sequence[str], ks: Sequence[float] = (1.5, 3
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, min, quartiles and max of non-null values."""
+    ranks = quantile_method(df.sparkSession) == "ranks"
+    fitted = quantiles_by_rank(df, cols, QUARTILES) if ranks else {}
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
+        q = F.array(*[F.lit(v).cast("double") for v in fitted[c]]) if ranks else _q(c, QUARTILES, False, 0)
         aggs += [F.count(x).alias(f"n_{i}"), F.avg(x).alias(f"mean_{i}"),
                  F.stddev_samp(x).alias(f"sd_{i}"), F.min(x).alias(f"min_{i}"),
-                 F.max(x).alias(f"max_{i}"), _q(c, QUARTILES, False, 0).alias(f"q_{i}")]
+                 F.max(x).alias(f"max_{i}"), F.first(q).alias(f"q_{i}") if ranks else q.alias(f"q_{i}")]
     wide = df.agg(*aggs)
     structs = [F.struct(
         F.lit(c).alias("variable"), F.col(f"n_{i}").alias("count"), F.col(f"mean_{i}").alias("mean"),
@@ -112,7 +204,10 @@ def population_stats(df: DataFrame, col: str) -> DataFrame:
     and interpolated quartiles ``q1, q2, q3``.  No row when no value remains.
     """
     x = F.col(col)
-    q = F.percentile(x.cast("double"), F.array(*[F.lit(p) for p in QUARTILES]))
+    if quantile_method(df.sparkSession) == "ranks":
+        q = F.first(F.array(*[F.lit(v).cast("double") for v in quantiles_by_rank(df, [col], QUARTILES)[col]]))
+    else:
+        q = F.percentile(x.cast("double"), F.array(*[F.lit(p) for p in QUARTILES]))
     out = df.agg(F.count(x).alias("n"), F.avg(x.cast("double")).alias("mean"), q.alias("_q"),
                  F.var_pop(x.cast("double")).alias("variance"),
                  F.stddev_pop(x.cast("double")).alias("std_dev"),

@@ -216,3 +216,20 @@ def test_cumulative_cutoff(spark):
     out = timeseries.cumulative_cutoff(df, "i", "r", 0.85).orderBy("i").collect()
     assert [r.selected for r in out] == [True, True, False]
     assert out[-1].cumulative == pytest.approx(1.0)
+
+
+def test_rank_selected_quantiles_equal_the_percentile_aggregate(spark, data_dir):
+    import os
+
+    from repolens.roles import NUMERIC
+
+    df = spark.read.parquet(os.path.join(data_dir, "sf0.01", "repo_flat.parquet"))
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
+    by_rank = stats.quantiles_by_rank(df, NUMERIC, probs, partitions=5)
+    spark.conf.set(stats.QUANTILE_METHOD_CONF, "buffer")
+    by_buffer = stats.fit_quantiles(df, NUMERIC, probs)
+    for c in NUMERIC:
+        assert by_rank[c] == pytest.approx(by_buffer[c], abs=1e-9)
+    small = spark.createDataFrame([(x,) for x in V] + [(None,)], "x long")
+    assert stats.quantiles_by_rank(small, ["x"], (0.25, 0.5, 0.75))["x"] == pytest.approx([2.25, 3.5, 8.5])
+    assert stats.quantiles_by_rank(small.filter("x > 1000"), ["x"])["x"] == [None, None, None]
