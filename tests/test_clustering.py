@@ -167,3 +167,14 @@ def test_final_clustering_is_stable_and_near_the_best_cost(spark, data_dir):
     assert np.all(d[np.arange(len(x)), lab] <= d.min(1) + 1e-9)
     wcss = float(((x - means[lab]) ** 2).sum())
     assert wcss <= 1.02 * numpy_kmeans(x, 3)
+
+
+def test_agglomerative_from_summaries_keeps_far_groups_apart(spark):
+    rng = np.random.default_rng(11)
+    x = np.concatenate([rng.normal(c, 0.2, (30, 2)) for c in (0, 10, 20)])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, x double, y double")
+    labels, exact = clustering.agglomerative(df, "id", ["x", "y"], k=3, linkage="ward", max_summaries=12)
+    labs = {r.id: r.cluster for r in labels.collect()}
+    assert not exact and len(labs) == 90
+    groups = {frozenset(i for i in labs if labs[i] == c) for c in set(labs.values())}
+    assert groups == {frozenset(range(0, 30)), frozenset(range(30, 60)), frozenset(range(60, 90))}
