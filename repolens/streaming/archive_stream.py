@@ -5,7 +5,9 @@ far.  The stream keeps each distinct ``(year, repo, actor)`` once in
 Spark's state store (``dropDuplicates`` without a watermark, so keys never
 expire and late events count under their shard label however old they
 are).  The state is partitioned by the whole triple, so a repository that
-holds a large share of the events is spread over all state partitions.
+holds a large share of the events is spread over all state partitions, and
+repeats are removed inside each input partition before the exchange, so a
+hot (repository, actor) pair sends one row per partition, not all of them.
 Each micro-batch appends only its new triples to a table in the shared
 folder and, optionally, writes the updated per-year counts next to it.
 Offsets, state and outputs are checkpointed, so a stop and restart neither
@@ -20,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from repolens.operators.archive import filter_events
 from repolens.session import run_dir
-from repolens.streaming.common import run_to_end, write_batch
+from repolens.streaming.common import partition_first, run_to_end, write_batch
 
 
 def counts_from_triples(triples: DataFrame, max_actors: int = 3) -> DataFrame:
@@ -45,7 +47,8 @@ def start_small_teams_stream(spark: SparkSession, source: str, schema: StructTyp
     events = reader.parquet(source)
     triples = filter_events(events).select(
         "year", F.col("repo.id").alias("repo_id"), F.col("actor.id").alias("actor_id"))
-    new_triples = triples.dropDuplicates(["year", "repo_id", "actor_id"])
+    keys = ["year", "repo_id", "actor_id"]
+    new_triples = partition_first(triples, keys, []).dropDuplicates(keys)
     triples_path, counts_path = f"{out_dir}/triples", f"{out_dir}/counts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -28,3 +28,28 @@ def run_to_end(query) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
+
+
+def partition_first(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Within each input partition, keep only the first row per ``key`` by ``order``.
+
+    This is a stateless map-side reduction, the streaming counterpart of a
+    partial aggregate: it runs before the stateful operator's exchange, so a
+    key that holds a large share of a micro-batch sends at most one row per
+    input partition across the network.  The stateful operator after it
+    still sees every key, so results do not change.
+    """
+    schema = df.schema
+    sort_cols = list(key) + list(order)
+
+    def reduce(batches):
+        import pandas as pd
+
+        parts = [b for b in batches if not b.empty]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        pdf = pdf.sort_values(sort_cols, kind="mergesort", na_position="first")
+        yield pdf.drop_duplicates(subset=list(key), keep="first")
+
+    return df.mapInPandas(reduce, schema)

@@ -5,7 +5,8 @@ live in Spark's state store, keyed by ``reponame`` and never expired.  Within
 a micro-batch every copy of a key reaches the same state function, which
 emits the copy with the lowest ``(landed_id, edge_index)`` only when the key
 has no state yet, so duplicates inside one page or one batch are removed as
-well.  Each micro-batch appends its new records (full node as JSON Lines,
+well.  Copies are first reduced inside each input partition, before the
+exchange, so a repository listed on many pages is no hot spot.  Each micro-batch appends its new records (full node as JSON Lines,
 nulls kept) and its new keys (ledger text) under its own batch folder, so a
 replayed batch replaces its earlier attempt and the sink is exactly-once.
 """
@@ -26,7 +27,7 @@ from repolens.operators.keys import ledger_keys
 from repolens.session import run_dir
 from repolens.sources.schemas import REPOSITORY_NODE
 from repolens.sources.tables import read_table
-from repolens.streaming.common import run_to_end, write_batch
+from repolens.streaming.common import partition_first, run_to_end, write_batch
 
 OUT_SCHEMA = ("reponame string, landed_id long, edge_index int, stargazerCount long, created_at timestamp, "
               "primary_language string, language_count int, node_json string")
@@ -63,6 +64,7 @@ def start_ingest_stream(spark: SparkSession, source: str, schema: StructType, le
     pages = reader.parquet(source)
     cand = candidate_nodes(pages, with_node=True).select(*RECORD_COLUMNS, F.to_json("node").alias("node_json"))
     cand = cand.join(ledger.select("reponame"), "reponame", "left_anti")
+    cand = partition_first(cand, ["reponame"], ["landed_id", "edge_index"])
     firsts = cand.groupBy("reponame").applyInPandasWithState(
         _first_copy, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     records_path, ledger_path = f"{out_dir}/records", f"{out_dir}/ledger"
