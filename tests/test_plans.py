@@ -21,3 +21,11 @@ def test_fenced_split_is_a_projection(spark, data_dir):
     df = explore.outlier_split_export(spark, os.path.join(data_dir, "sf0.01"))
     plan = plan_text(df)
     assert "Exchange" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_distinct_actor_count_shuffles_on_the_actor_first(spark, data_dir):
+    df = archive.small_teams_per_year(spark, os.path.join(data_dir, "sf0.01"))
+    exchanges = [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
+    # deepest exchange (last printed) carries (year, repo, actor): a hot repository is spread by actor
+    assert len(exchanges) >= 3
+    assert exchanges[-1].count("#") >= 3 and "actor" not in exchanges[0]
