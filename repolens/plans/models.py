@@ -152,7 +152,7 @@ def fit_labels(df: DataFrame, method: str, params: dict) -> DataFrame:
     """Labels ``repo_id, cluster`` of one method with its parameters."""
     if method == "kmeans":
         labelled, _ = clustering.kmeans_labels(df, ID, FEATURES, k=params.get("k", 3),
-                                               restarts=params.get("restarts", 4),
+                                               restarts=params.get("restarts", 10),
                                                init=params.get("init", "k-means||"))
         return labelled.select(ID, "cluster")
     if method == "dbscan":

@@ -178,3 +178,17 @@ def test_agglomerative_from_summaries_keeps_far_groups_apart(spark):
     assert not exact and len(labs) == 90
     groups = {frozenset(i for i in labs if labs[i] == c) for c in set(labs.values())}
     assert groups == {frozenset(range(0, 30)), frozenset(range(30, 60)), frozenset(range(60, 90))}
+
+
+def test_elbow_curve_is_within_two_percent_of_numpy_kmeans(spark, data_dir):
+    import os
+
+    from repolens.plans import models
+    from repolens.roles import FEATURES
+
+    base = os.path.join(data_dir, "sf0.01")
+    x = models.robust_scale(spark, base).toPandas()[FEATURES].to_numpy(float)
+    got = {r.k: r.wcss for r in models.elbow_curve(spark, base).collect()}
+    assert sorted(got) == [2, 3, 4, 5, 6]
+    for k, wcss in got.items():
+        assert wcss <= 1.02 * numpy_kmeans(x, k, seed=k)
