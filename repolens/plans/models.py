@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from repolens.operators import clustering, metrics, transforms
 from repolens.operators.ranking import global_position
 from repolens.roles import CLUSTER_FLAGS, CLUSTER_NUMERIC, FEATURES
+from repolens.session import shared_dir
 from repolens.sources.tables import read_table
 
 ID = "repo_id"
@@ -224,8 +225,9 @@ GRIDS = {
 def _fold_silhouette(df: DataFrame, labels: DataFrame) -> float:
     """Silhouette of one held-out fold; a single label (noise included) scores -1.
 
-    This is the default ``scorer`` of :func:`grid_search`; any callable
-    ``(scaled fold, labels) -> float`` can replace it.
+    An example ``scorer`` for :func:`grid_search`, which accepts any callable
+    ``(scaled fold, labels) -> float``; without one, all candidates of a fold
+    are scored together by :func:`repolens.operators.metrics.silhouette_many`.
     """
     joined = df.join(labels, ID).persist()
     try:
@@ -240,33 +242,37 @@ def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict], scorer=None)
     """Score every candidate on one held-out fold, refitting min-max scaling and the model on it.
 
     Work that does not depend on a candidate is shared: the scaled fold,
-    one neighbour-count pass per ``eps`` and one set of summaries for all
-    linkages.
+    one neighbour-count pass per ``eps``, one set of summaries for all
+    linkages and, with the default silhouette scorer, one distance pass for
+    all candidates' labellings (a single label scores -1).
     """
-    score = scorer or _fold_silhouette
     df = transforms.minmax_scale(fold, FEATURES).persist()
     try:
+        labelings = []
         if algorithm == "dbscan":
             pts = clustering.prepare_points(df, ID, FEATURES)
             counts = {}
-            out = []
             for p in grid:
                 if p["eps"] not in counts:
                     counts[p["eps"]] = clustering.neighbour_counts(pts, FEATURES, p["eps"])
-                labels = clustering.dbscan(df, ID, FEATURES, p["eps"], p["min_samples"], points=pts,
-                                           counts=counts[p["eps"]])
-                out.append(score(df, labels))
-            return out
-        if algorithm == "agglomerative":
+                labelings.append(clustering.dbscan(df, ID, FEATURES, p["eps"], p["min_samples"], points=pts,
+                                                   counts=counts[p["eps"]]))
+        elif algorithm == "agglomerative":
             assign, centres, weights, _ = clustering.summarise(df, ID, FEATURES)
-            assign = assign.persist()
-            out = []
             for p in grid:
                 groups = clustering.merge_summaries(centres, weights, p["k"], p["linkage"])
-                out.append(score(df, clustering.label_from_summaries(assign, ID, groups)))
-            assign.unpersist()
-            return out
-        return [score(df, fit_labels(df, algorithm, p)) for p in grid]
+                labelings.append(clustering.label_from_summaries(assign, ID, groups))
+        else:
+            labelings = [fit_labels(df, algorithm, p) for p in grid]
+        if scorer is not None:
+            return [scorer(df, labels) for labels in labelings]
+        shared_dir(df.sparkSession)
+        wide = df
+        for i, labels in enumerate(labelings):
+            wide = wide.join(labels.withColumnRenamed("cluster", f"_l{i}"), ID)
+        scores = {r.labelling: r.silhouette for r in metrics.silhouette_many(
+            wide.checkpoint(), ID, [f"_l{i}" for i in range(len(grid))], FEATURES).collect()}
+        return [-1.0 if scores[f"_l{i}"] is None else float(scores[f"_l{i}"]) for i in range(len(grid))]
     finally:
         df.unpersist()
 

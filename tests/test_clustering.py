@@ -192,3 +192,17 @@ def test_elbow_curve_is_within_two_percent_of_numpy_kmeans(spark, data_dir):
     assert sorted(got) == [2, 3, 4, 5, 6]
     for k, wcss in got.items():
         assert wcss <= 1.02 * numpy_kmeans(x, k, seed=k)
+
+
+def test_silhouette_many_equals_one_at_a_time(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40, 2))
+    rows = [(i, float(a), float(b), int(i % 3), int(i % 2) - 1, 0) for i, (a, b) in enumerate(x)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, l0 int, l1 int, l2 int")
+    many = {r.labelling: r.silhouette for r in metrics.silhouette_many(df, "id", ["l0", "l1", "l2"], ["x", "y"],
+                                                                       block_size=16).collect()}
+    for lab in ("l0", "l1"):
+        one = metrics.silhouette(df.withColumnRenamed(lab, "cluster"), "id", "cluster", ["x", "y"]).first()
+        assert many[lab] == pytest.approx(one.silhouette, abs=1e-9)
+        assert many[lab] == pytest.approx(brute_silhouette(x, df.select(lab).toPandas()[lab].to_numpy()), abs=1e-9)
+    assert many["l2"] is None
