@@ -20,23 +20,27 @@ def mutual_information(df: DataFrame, categorical: Sequence[str], numeric: Seque
     """MI in nats for every ``categorical x numeric`` pair, keeping ``mi > min_mi``.
 
     Every distinct raw value is a category and null is a category too.
-    Output ``categorical, numeric, mi``.
+    Output ``categorical, numeric, mi``.  The input is expanded once into the
+    joint counts of all pairs; the marginals of ``x`` are summed from the
+    joint counts of the first numeric column and those of ``y`` from the
+    first categorical column, so the expansion and its exchange run once
+    (Spark reuses the exchange) and nothing else rescans the rows.
     """
     cats = F.array(*[F.struct(F.lit(c).alias("cat"), F.col(f"`{c}`").cast("string").alias("x"))
                      for c in categorical])
     nums = F.array(*[F.struct(F.lit(c).alias("num"), F.col(f"`{c}`").cast("string").alias("y"))
                      for c in numeric])
-    base = df.select(cats.alias("cats"), nums.alias("nums"))
-    joint = base.select(F.inline("cats"), "nums").select("cat", "x", F.inline("nums")) \
+    joint = df.select(F.inline(cats), nums.alias("nums")).select("cat", "x", F.inline("nums")) \
         .groupBy("cat", "num", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
-    nx = base.select(F.inline("cats")).groupBy("cat", "x").agg(F.count(F.lit(1)).alias("nx"))
-    ny = base.select(F.inline("nums")).groupBy("num", "y").agg(F.count(F.lit(1)).alias("ny"))
-    j = joint.join(nx, (joint["cat"] == nx["cat"]) & joint["x"].eqNullSafe(nx["x"])) \
-        .drop(nx["cat"]).drop(nx["x"])
-    j = j.join(ny, (j["num"] == ny["num"]) & j["y"].eqNullSafe(ny["y"])).drop(ny["num"]).drop(ny["y"])
+    nx = joint.filter(F.col("num") == numeric[0]).groupBy("cat", "x").agg(F.sum("nxy").alias("nx"))
+    ny = joint.filter(F.col("cat") == categorical[0]).groupBy("num", "y").agg(F.sum("nxy").alias("ny"))
     total = df.count()
     if total == 0:
         return df.sparkSession.createDataFrame([], "categorical string, numeric string, mi double")
+    j = joint.join(nx.withColumnRenamed("x", "x_"), (joint["cat"] == nx["cat"]) & joint["x"].eqNullSafe(F.col("x_"))) \
+        .drop(nx["cat"]).drop("x_")
+    j = j.join(ny.withColumnRenamed("y", "y_"), (j["num"] == ny["num"]) & j["y"].eqNullSafe(F.col("y_"))) \
+        .drop(ny["num"]).drop("y_")
     nxy, n = F.col("nxy").cast("double"), F.lit(float(total))
     term = (nxy / n) * F.log((n * nxy) / (F.col("nx").cast("double") * F.col("ny").cast("double")))
     mi = j.groupBy(F.col("cat").alias("categorical"), F.col("num").alias("numeric")).agg(F.sum(term).alias("mi"))

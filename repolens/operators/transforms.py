@@ -72,8 +72,8 @@ def _boxcox_expr(u, lam: float):
     return F.expm1(F.lit(lam) * lu) / F.lit(lam)
 
 
-def fit_box_cox(df: DataFrame, cols: Sequence[str], shift: float = 1.0, grid: int = 201,
-                start: tuple[float, float] = (-5.0, 5.0), tol: float = 1e-6) -> dict[str, dict]:
+def fit_box_cox(df: DataFrame, cols: Sequence[str], shift: float = 1.0, grid: int = 401,
+                start: tuple[float, float] = (-20.0, 20.0), tol: float = 1e-6) -> dict[str, dict]:
     """Maximum-likelihood lambda per column, plus mean and deviation of the transform.
 
     With ``v = x + shift`` divided by its geometric mean ``g`` (which keeps

@@ -200,15 +200,33 @@ COMPARED = [("kmeans", {"k": 3}), ("dbscan", {"eps": 0.5, "min_samples": 5}),
 
 
 def compare_clusterings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """k-means, DBSCAN at eps 0.5 and 1.0 and Ward clustering on raw, min-max and robust features."""
+    """k-means, DBSCAN at eps 0.5 and 1.0 and Ward clustering on raw, min-max and robust features.
+
+    Per scaling, the four labellings are scored for silhouette together, from
+    one distance pass; Davies-Bouldin and cluster counts are cheap aggregates.
+    """
+    shared_dir(spark)
     base = complete_features(spark, base_dir).persist()
     rows = []
     try:
         for scaling in ("raw", "minmax", "robust"):
             df = scaled(base, scaling).persist()
-            for method, params in COMPARED:
-                sc = score_labels(df, fit_labels(df, method, params))
-                rows.append((scaling, method, repr(params), sc["silhouette"], sc["davies_bouldin"], sc["n_clusters"]))
+            labelings = [fit_labels(df, method, params).checkpoint() for method, params in COMPARED]
+            wide = df
+            for i, labels in enumerate(labelings):
+                wide = wide.join(labels.withColumnRenamed("cluster", f"_l{i}"), ID)
+            wide = wide.checkpoint()
+            sil = {r.labelling: r.silhouette for r in metrics.silhouette_many(
+                wide, ID, [f"_l{i}" for i in range(len(COMPARED))], FEATURES).collect()}
+            for i, (method, params) in enumerate(COMPARED):
+                lab = wide.select(ID, *FEATURES, F.col(f"_l{i}").alias("cluster"))
+                n_clusters = metrics.cluster_count(lab).first()["n_clusters"]
+                if n_clusters <= 1:
+                    s, db = None, None
+                else:
+                    s = sil[f"_l{i}"]
+                    db = metrics.davies_bouldin(lab, "cluster", FEATURES).first()["davies_bouldin"]
+                rows.append((scaling, method, repr(params), s, db, int(n_clusters)))
             df.unpersist()
     finally:
         base.unpersist()
