@@ -117,20 +117,27 @@ def elbow_curve(spark: SparkSession, base_dir: str, ks=range(2, 7)) -> DataFrame
 
 
 def silhouette_curve(spark: SparkSession, base_dir: str, ks=range(2, 7)) -> DataFrame:
-    """Mean silhouette and fit seconds of k-means for k = 2..6."""
+    """Mean silhouette, within-cluster sum of squares and fit seconds of k-means for k = 2..6.
+
+    The fits share one cached input; their labellings are scored together
+    from one distance pass.
+    """
+    shared_dir(spark)
     df = robust_scale(spark, base_dir).persist()
-    rows = []
+    fits = []
     try:
-        for k in ks:
+        wide = df
+        for i, k in enumerate(ks):
             t0 = time.time()
             labelled, cost = clustering.kmeans_labels(df, ID, FEATURES, k=k)
-            labelled = labelled.persist()
-            fit_seconds = time.time() - t0
-            s = metrics.silhouette_estimate(labelled, ID, "cluster", FEATURES).first()
-            labelled.unpersist()
-            rows.append((int(k), s["silhouette"], float(cost), fit_seconds))
+            labels = labelled.select(ID, F.col("cluster").alias(f"_l{i}")).checkpoint()
+            fits.append((int(k), float(cost), time.time() - t0))
+            wide = wide.join(labels, ID)
+        sil = {r.labelling: r.silhouette for r in metrics.silhouette_many(
+            wide.checkpoint(), ID, [f"_l{i}" for i in range(len(fits))], FEATURES).collect()}
     finally:
         df.unpersist()
+    rows = [(k, sil[f"_l{i}"], cost, secs) for i, (k, cost, secs) in enumerate(fits)]
     return spark.createDataFrame(rows, "k int, silhouette double, wcss double, fit_seconds double")
 
 
