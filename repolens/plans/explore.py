@@ -14,6 +14,7 @@ from repolens.operators import cohorts, histogram as hist, inference, outliers,
 from repolens.operators.dependence import mutual_information as mi_scores
 from repolens.operators.ranking import global_position
 from repolens.roles import CATEGORICAL, COHORT_FLAGS, NUMERIC, TEST_FLAGS, TIME_COLUMNS
+from repolens.session import shared_dir
 from repolens.sources.tables import read_table
 
 
@@ -232,7 +233,10 @@ def binned_mutual_information(spark: SparkSession, base_dir: str) -> DataFrame:
     transformed = rest.select(*CATEGORICAL, *[
         (transforms.box_cox_column(c, fits[c]) if c in fits else F.col(c).cast("double")).alias(c)
         for c in NUMERIC])
-    coded = transforms.uniform_bins(transformed, NUMERIC, 5)
+    # Materialised once: the transform feeds several branches of the contingency aggregate,
+    # and recomputing it would evaluate every Box-Cox expression again in each.
+    shared_dir(spark)
+    coded = transforms.uniform_bins(transformed, NUMERIC, 5).checkpoint()
     return mi_scores(coded, CATEGORICAL, NUMERIC)
 
 
