@@ -42,3 +42,30 @@ def small_teams_per_year(events: DataFrame, max_actors: int = 3,
     counts = distinct_actors(filter_events(events, event_type))
     return counts.filter(F.col("contributor_count") <= max_actors) \
         .groupBy("year").agg(F.count(F.lit(1)).alias("repo_count")).orderBy("year")
+
+
+def late_events(events: DataFrame) -> DataFrame:
+    """Per shard label: distinct events and those filed late (created before the label's year).
+
+    Copies of an event share its id and count once.  Output ``year, events,
+    late, late_share`` (percent).  Both counts are one grouped aggregate over
+    distinct ``(year, event_id, created year)`` rows.
+    """
+    distinct = events.select("year", "event_id", F.year("created_at").alias("created_year")).distinct()
+    late = F.col("created_year") < F.col("year").cast("int")
+    out = distinct.groupBy("year").agg(F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late"))
+    return out.withColumn("late_share", F.try_divide(F.col("late") * F.lit(100.0), F.col("events")))
+
+
+def repository_aliases(events: DataFrame) -> DataFrame:
+    """Repository ids that appear under more than one name, with the number of names.
+
+    Output ``repo_id, names, first_name, last_name`` (names in code-point
+    order).  Distinct ``(id, name)`` pairs are reduced map-side first, so a
+    repository with a large share of the events is no hot spot.
+    """
+    pairs = events.select(F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("name")) \
+        .filter(F.col("repo_id").isNotNull() & F.col("name").isNotNull()).distinct()
+    out = pairs.groupBy("repo_id").agg(F.count(F.lit(1)).alias("names"), F.min("name").alias("first_name"),
+                                       F.max("name").alias("last_name"))
+    return out.filter(F.col("names") > 1)

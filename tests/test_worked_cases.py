@@ -232,3 +232,19 @@ def test_rank_selected_quantiles_equal_the_percentile_aggregate(spark, data_dir)
     small = spark.createDataFrame([(x,) for x in V] + [(None,)], "x long")
     assert stats.quantiles_by_rank(small, ["x"], (0.25, 0.5, 0.75))["x"] == pytest.approx([2.25, 3.5, 8.5])
     assert stats.quantiles_by_rank(small.filter("x > 1000"), ["x"])["x"] == [None, None, None]
+
+
+def test_late_events_and_repository_aliases(spark):
+    import datetime as dt
+
+    schema = "event_id long, year string, repo struct<id:bigint,name:string>, created_at timestamp"
+    def ts(y):
+        return dt.datetime(y, 12, 30)
+
+    rows = [(1, "2020", (1, "a/x"), ts(2019)), (1, "2020", (1, "a/x"), ts(2019)), (2, "2020", (1, "a/y"), ts(2020)),
+            (3, "2021", (2, "b/z"), ts(2021)), (4, "2021", (None, "c/w"), ts(2021))]
+    df = spark.createDataFrame(rows, schema)
+    late = {r.year: (r.events, r.late) for r in archive.late_events(df).collect()}
+    assert late == {"2020": (2, 1), "2021": (2, 0)}
+    aliases = archive.repository_aliases(df).collect()
+    assert [(r.repo_id, r.names, r.first_name, r.last_name) for r in aliases] == [(1, 2, "a/x", "a/y")]
