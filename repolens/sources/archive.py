@@ -31,7 +31,7 @@ def read_event_archive(spark: SparkSession, shards: Mapping[str, str], schema: S
 
 def write_partitioned_archive(events: DataFrame, path: str) -> None:
     """Store events partitioned by shard label, so a year filter prunes whole folders."""
-    events.write.mode("overwrite").partitionBy("year").parquet(path)
+    events.write.mode("errorifexists").partitionBy("year").parquet(path)
 
 
 def read_partitioned_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """A document-collection sink written as a Spark Python data source.
 
 Records are loaded as JSON documents.  Each task writes its partition in one
-batch to its own file, named by partition number, and renames it into place
-only when complete, so a retried task replaces its own earlier attempt
-instead of duplicating documents.  The driver-side commit records how many
-documents were written.  The collection here is a folder of JSON Lines
+batch to its own file, named by the load's run id and the partition number,
+and renames it into place only when complete, so a retried task replaces its
+own earlier attempt of the same load instead of duplicating documents, and a
+new load adds files next to earlier ones.  The driver-side commit records
+how many documents the load wrote.  The collection here is a folder of JSON Lines
 files on a path every executor can reach; a connector to a document
 database would implement the same ``write``/``commit`` pair.
 """
@@ -22,7 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 
 from repolens.session import local_path
 
-MANIFEST = "_COLLECTION.json"
+MANIFEST = "_LOAD-{run}.json"
 
 
 @dataclass
@@ -36,6 +37,7 @@ class DocumentCollectionWriter(DataSourceWriter):
         self.path = local_path(options["path"])
         self.column = options.get("column", "document")
         self.batch_size = int(options.get("batch_size", "1000"))
+        self.run = options["run"]
         self.overwrite = overwrite
 
     def write(self, iterator):
@@ -44,7 +46,7 @@ class DocumentCollectionWriter(DataSourceWriter):
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
         os.makedirs(self.path, exist_ok=True)
-        final = os.path.join(self.path, f"part-{part:05d}.jsonl")
+        final = os.path.join(self.path, f"part-{self.run}-{part:05d}.jsonl")
         tmp = os.path.join(self.path, f".part-{part:05d}-{uuid.uuid4().hex}.tmp")
         count, batch = 0, []
         with open(tmp, "w", encoding="utf-8") as fh:
@@ -62,7 +64,8 @@ class DocumentCollectionWriter(DataSourceWriter):
 
     def commit(self, messages):
         total = sum(m.documents for m in messages if m is not None)
-        with open(os.path.join(self.path, MANIFEST), "w", encoding="utf-8") as fh:
+        os.makedirs(self.path, exist_ok=True)
+        with open(os.path.join(self.path, MANIFEST.format(run=self.run)), "w", encoding="utf-8") as fh:
             json.dump({"documents": total, "partitions": len(messages)}, fh)
 
     def abort(self, messages):
@@ -86,9 +89,10 @@ def write_documents(df: DataFrame, path: str, batch_size: int = 1000) -> int:
     spark.dataSource.register(DocumentCollection)
     docs = df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
                                {"ignoreNullFields": "false"}).alias("document"))
-    docs.write.format("document_collection").mode("append").option("path", path) \
+    run = uuid.uuid4().hex[:12]
+    docs.write.format("document_collection").mode("append").option("path", path).option("run", run) \
         .option("batch_size", str(batch_size)).save()
-    with open(os.path.join(local_path(path), MANIFEST), encoding="utf-8") as fh:
+    with open(os.path.join(local_path(path), MANIFEST.format(run=run)), encoding="utf-8") as fh:
         return int(json.load(fh)["documents"])
 
 

@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def _exists(spark, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's output under ``batch_id=<n>``, replacing an earlier attempt.
+    """Write one micro-batch's output under ``batch_id=<n>``, exactly once.
 
     A micro-batch replayed after a failure carries the same rows (its
-    offsets and state version are logged before it runs), so overwriting its
-    own folder makes the sink exactly-once.
+    offsets and state version are logged before it runs).  If an earlier
+    attempt committed the folder (``_SUCCESS`` present) the replay writes
+    nothing; otherwise the earlier attempt left no committed files and the
+    replay appends.  Nothing is ever deleted.
     """
-    writer = df.write.mode("overwrite")
     target = f"{path}/batch_id={batch_id}"
+    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
     if fmt == "json":
         writer.option("ignoreNullFields", "false").json(target)
     elif fmt == "text":

@@ -13,6 +13,15 @@ from repolens.sources.documents import read_documents, write_documents
 from repolens.operators.keys import ledger_keys, merge_keys
 
 
+def test_writers_never_replace_an_existing_path(spark, scratch):
+    df = spark.createDataFrame([(1,)], "id long")
+    path = os.path.join(scratch, "once")
+    files.write_jsonl(df, path)
+    with pytest.raises(Exception):
+        files.write_jsonl(df, path)
+    assert spark.read.json(path).count() == 1
+
+
 def test_jsonl_keeps_null_fields(spark, scratch):
     df = spark.createDataFrame([(1, None), (2, "x")], "id long, v string")
     path = os.path.join(scratch, "j")
@@ -65,11 +74,12 @@ def test_formatted_export_reads_back(spark, data_dir, scratch):
     assert joined.count() == out.count() and bad.count() == 0
 
 
-def test_document_collection_counts_and_replaces_retried_partitions(spark, scratch):
+def test_document_collection_counts_each_load(spark, scratch):
     df = spark.createDataFrame([(i, None if i % 2 else "x") for i in range(25)], "id long, v string").repartition(3)
     path = os.path.join(scratch, "docs")
     assert write_documents(df, path) == 25
     docs = [json.loads(r.document) for r in read_documents(spark, path).collect()]
     assert len(docs) == 25 and {"id": 1, "v": None} in docs
+    # a second load adds its own files and never removes the first load's
     assert write_documents(df, path) == 25
-    assert read_documents(spark, path).count() == 25
+    assert read_documents(spark, path).count() == 50
