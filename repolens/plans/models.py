@@ -263,6 +263,14 @@ def _fold_silhouette(df: DataFrame, labels: DataFrame) -> float:
         joined.unpersist()
 
 
+def _in_parallel(fn, items, workers: int = 4) -> list:
+    """Apply ``fn`` to each item from a small driver thread pool; Spark runs the jobs concurrently."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
 def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict], scorer=None) -> list[float]:
     """Score every candidate on one held-out fold, refitting min-max scaling and the model on it.
 
@@ -280,15 +288,15 @@ def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict], scorer=None)
             for p in grid:
                 if p["eps"] not in counts:
                     counts[p["eps"]] = clustering.neighbour_counts(pts, FEATURES, p["eps"])
-                labelings.append(clustering.dbscan(df, ID, FEATURES, p["eps"], p["min_samples"], points=pts,
-                                                   counts=counts[p["eps"]]))
+            labelings = _in_parallel(lambda p: clustering.dbscan(
+                df, ID, FEATURES, p["eps"], p["min_samples"], points=pts, counts=counts[p["eps"]]), grid)
         elif algorithm == "agglomerative":
             assign, centres, weights, _ = clustering.summarise(df, ID, FEATURES)
             for p in grid:
                 groups = clustering.merge_summaries(centres, weights, p["k"], p["linkage"])
                 labelings.append(clustering.label_from_summaries(assign, ID, groups))
         else:
-            labelings = [fit_labels(df, algorithm, p) for p in grid]
+            labelings = _in_parallel(lambda p: fit_labels(df, algorithm, p).checkpoint(), grid)
         if scorer is not None:
             return [scorer(df, labels) for labels in labelings]
         shared_dir(df.sparkSession)
