@@ -218,7 +218,7 @@ def compare_clusterings(spark: SparkSession, base_dir: str) -> DataFrame:
     try:
         for scaling in ("raw", "minmax", "robust"):
             df = scaled(base, scaling).persist()
-            labelings = [fit_labels(df, method, params).checkpoint() for method, params in COMPARED]
+            labelings = _in_parallel(lambda mp: fit_labels(df, mp[0], mp[1]).checkpoint(), COMPARED)
             wide = df
             for i, labels in enumerate(labelings):
                 wide = wide.join(labels.withColumnRenamed("cluster", f"_l{i}"), ID)
