@@ -41,3 +41,31 @@ def test_outlier_split_files_add_up(spark, data_dir, scratch):
     base = os.path.join(data_dir, "sf0.01")
     r = exports.outlier_split_files(spark, base, os.path.join(scratch, "ext"), os.path.join(scratch, "rest")).first()
     assert r.extreme + r.rest == r.rows
+
+
+def test_remaining_exports_write_what_the_jobs_return(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.01")
+    exports.clean_table_export(spark, base, os.path.join(scratch, "clean"))
+    assert spark.read.json(os.path.join(scratch, "clean")).count() == harvest.clean_repos(spark, base).count()
+    exports.contributor_export(spark, base, os.path.join(scratch, "counts"))
+    counted = harvest.enrich_contributors(spark, base).filter(F.col("contributors").isNotNull()).count()
+    back = spark.read.option("header", "true").csv(os.path.join(scratch, "counts"))
+    assert back.columns == ["Repository", "Contributors"] and back.count() == counted
+    exports.yearly_sample_export(spark, base, os.path.join(scratch, "sample"))
+    sample = spark.read.option("header", "true").csv(os.path.join(scratch, "sample"))
+    assert sample.columns == ["year", "Repository", "Contributors"]
+    assert sample.count() == harvest.yearly_contributor_sample(spark, base).count()
+    exports.labelled_table_export(spark, base, os.path.join(scratch, "labels"))
+    labels = spark.read.parquet(os.path.join(scratch, "labels"))
+    assert "cluster" in labels.columns and labels.count() > 0
+
+
+def test_replayed_stream_batch_is_not_written_twice(spark, scratch):
+    from repolens.streaming.common import write_batch
+
+    df = spark.createDataFrame([(1,), (2,)], "x long")
+    path = os.path.join(scratch, "sink")
+    write_batch(df, path, 0)
+    write_batch(df, path, 0)
+    write_batch(df, path, 1)
+    assert spark.read.parquet(path).count() == 4
