@@ -21,8 +21,9 @@ def test_monthly_shares_sum_to_100_per_year(spark, offsets):
     start = dt.datetime(2019, 1, 1)
     df = spark.createDataFrame([(start + dt.timedelta(days=o),) for o in offsets], "ts timestamp")
     shares = timeseries.monthly_share_of_year(timeseries.monthly_counts(df, "ts"))
-    for r in shares.groupBy("year").agg(F.sum("share").alias("s")).collect():
-        assert r.s == pytest.approx(100.0)
+    for r in shares.groupBy("year").agg(F.sum("share").alias("s"), F.max("year_total").alias("t")).collect():
+        # a year inside the span with no creations has no defined shares
+        assert r.s == pytest.approx(100.0) if r.t > 0 else r.s is None
 
 
 @SETTINGS
