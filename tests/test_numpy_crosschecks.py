@@ -253,3 +253,32 @@ def test_binned_mutual_information_matches_numpy(spark, base, flat):
     assert set(got) == set(want)
     for key, mi in want.items():
         assert got[key] == pytest.approx(mi, abs=1e-9)
+
+
+def test_approx_quantiles_stay_within_one_percent_of_rank(spark, base, flat):
+    got = explore.approx_quantiles(spark, base).collect()
+    for r in got:
+        v = np.sort(flat[r.variable].dropna().to_numpy(float))
+        n = len(v)
+        first = np.searchsorted(v, r.value, side="left") + 1
+        last = np.searchsorted(v, r.value, side="right")
+        assert last >= first, "the value must be one of the column's values"
+        target = r.p * n
+        gap = 0 if first <= target <= last else min(abs(first - target), abs(last - target))
+        assert gap <= 0.01 * n
+
+
+def test_silhouette_estimate_is_exact_below_the_sample_size(spark, base):
+    exact = models.silhouette(spark, base).first()
+    est = models.silhouette_estimate(spark, base).first()
+    assert est.n == exact.n and est.silhouette == pytest.approx(exact.silhouette, abs=1e-9)
+
+
+def test_pca_variance_matches_numpy(spark, base):
+    x = models.robust_scale(spark, base).toPandas()[FEATURES].to_numpy(float)
+    eig = np.sort(np.linalg.eigvalsh(np.cov(x, rowvar=False)))[::-1]
+    ratio = np.maximum(eig, 0) / np.maximum(eig, 0).sum()
+    got = models.pca_variance(spark, base).orderBy("component").collect()
+    assert [r.ratio for r in got] == pytest.approx(list(ratio), abs=1e-9)
+    m = int(np.argmax(np.cumsum(ratio) >= 0.95 - 1e-12)) + 1
+    assert [r.selected for r in got] == [i < m for i in range(len(got))]
