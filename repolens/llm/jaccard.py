@@ -147,6 +147,21 @@ def pairs_within(starts: np.ndarray, most: int = 2_000_000) -> Iterator[tuple[np
         first = last
 
 
+def partner_lists(low: np.ndarray, high: np.ndarray, doc: np.ndarray, partner: np.ndarray) -> pa.RecordBatch:
+    """One row per document and pair of home blocks with its partners, and an empty one for each partner.
+
+    The rows come sorted by the first three columns.
+    """
+    cut = runs(low, high, doc)
+    order = np.lexsort((partner, high, low))
+    others = order[runs(low[order], high[order], partner[order])[:-1]]
+    at = np.concatenate([cut[:-1], others])
+    ends = np.concatenate([cut, np.full(len(others), cut[-1])])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(low[at]), pa.array(high[at]), pa.array(np.concatenate([doc[cut[:-1]], partner[others]])),
+         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(partner))], ["low", "high", "doc_id", "partners"])
+
+
 def prune(threshold: float, tolerance: float):
     """Compare the documents of each bucket block; return partners grouped by pairs of home blocks."""
     needed = least_matches(threshold, tolerance)
@@ -173,13 +188,7 @@ def prune(threshold: float, tolerance: float):
                     swap = (home[i] > home[j]) | ((home[i] == home[j]) & (doc[i] > doc[j]))
                     i, j = np.where(swap, j, i), np.where(swap, i, j)
                     order = np.lexsort((doc[j], doc[i], home[j], home[i]))
-                    i, j = i[order], j[order]
-                    cut = runs(home[i], home[j], doc[i])
-                    at = cut[:-1]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(home[i][at]), pa.array(home[j][at]), pa.array(doc[i][at]),
-                         pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(doc[j]))],
-                        ["low", "high", "doc_id", "partners"])
+                    yield partner_lists(home[i[order]], home[j[order]], doc[i[order]], doc[j[order]])
 
     return compare
 
@@ -267,10 +276,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
     candidates.write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    met = candidates.select("low", "high", "doc_id", "partners").unionByName(
-        candidates.select("low", "high", F.explode("partners").alias("doc_id")).distinct()
-        .withColumn("partners", F.array().cast("array<long>")))
-    met = met.groupBy("low", "high", "doc_id").agg(F.flatten(F.collect_list("partners")).alias("partners"))
+    met = candidates.groupBy("low", "high", "doc_id").agg(F.flatten(F.collect_list("partners")).alias("partners"))
     links = met.join(heads.select("doc_id", "copies"), "doc_id").join(texts, "doc_id") \
         .repartition("low", "high").sortWithinPartitions("low", "high") \
         .mapInArrow(verify(threshold), "src long, dst long, links long")
