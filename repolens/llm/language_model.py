@@ -95,30 +95,56 @@ def word_key(word: bytes) -> int:
 END_KEY = word_key(b"\x00 end of text")
 
 
+class BlockKeys:
+    """Contexts and words of one block: what the training documents hold, and what the others do."""
+
+    def __init__(self):
+        self.words = {True: Counter(), False: Counter()}
+        self.documents = {True: 0, False: 0}
+        self.contexts = {True: [], False: []}
+
+    def add(self, texts: list[str | None], learn: bool) -> None:
+        joined, size = [], 0
+        self.documents[learn] += len(texts)
+        for n, text in enumerate(texts, 1):
+            tokens = canonical(text)
+            self.words[learn].update(tokens)
+            joined.append(b" ".join(tokens))
+            size += len(joined[-1])
+            if size > COUNT_BATCH or n == len(texts):
+                self.contexts[learn].append(count_codes(context_codes(joined)))
+                joined, size = [], 0
+
+    def table(self, block: int) -> pa.RecordBatch:
+        """``block, key, n``: each key once, ``n`` from the training documents alone."""
+        words = self.words[False].keys() - self.words[True].keys()
+        keys = [np.array([END_KEY, *map(word_key, self.words[True]), *map(word_key, words)])]
+        counts = [np.array([self.documents[True], *self.words[True].values(), *[0] * len(words)])]
+        parts = [(c, n * learn) for learn, found in self.contexts.items() for c, n in found]
+        codes, inverse = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+        keys.append(codes)
+        counts.append(np.bincount(inverse, np.concatenate([n for _, n in parts])).astype(np.int64))
+        keys = np.concatenate(keys)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block, np.int32)), pa.array(keys),
+                                           pa.array(np.concatenate(counts))], ["block", "key", "n"])
+
+
 def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Contexts and words of each block and how often the training documents hold them."""
+    """List the keys of each block; a block that ends inside a task's input is sent on at once."""
+    found, at = None, None
     for batch in batches:
         blocks = batch["block"].to_numpy()
         held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-        for block in np.unique(blocks):
+        for block in dict.fromkeys(blocks.tolist()):
+            if block != at and found:
+                yield found.table(at)
+            found, at = (found, at) if block == at else (BlockKeys(), block)
             for learn in (True, False):
-                words, contexts, texts, size = Counter(), [], [], 0
                 rows = np.flatnonzero((blocks == block) & (held_out != learn))
-                for n, i in enumerate(rows):
-                    tokens = canonical(batch["text"][i].as_py())
-                    words.update(tokens)
-                    texts.append(b" ".join(tokens))
-                    size += len(texts[-1])
-                    if size > COUNT_BATCH or n == len(rows) - 1:
-                        contexts.append(count_codes(context_codes(texts)))
-                        texts, size = [], 0
-                if not len(rows):
-                    continue
-                keys = [np.array([END_KEY, *map(word_key, words)]), *(c[0] for c in contexts)]
-                counts = [np.array([len(rows), *words.values()]), *(c[1] for c in contexts)]
-                keys, counts = np.concatenate(keys), np.concatenate(counts) * learn
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block, np.int32)), pa.array(keys),
-                                                  pa.array(counts.astype(np.int64))], ["block", "key", "n"])
+                if len(rows):
+                    found.add(batch["text"].take(pa.array(rows)).to_pylist(), learn)
+    if found:
+        yield found.table(at)
 
 
 def code_lengths(codes: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -263,7 +289,7 @@ def score_texts(documents: DataFrame, block_rows: int = 16_384) -> DataFrame:
     context = F.shiftright("key", BITS).bitwiseAND((1 << 2 * BITS) - 1)
     contexts = totals.filter("key >= 0").repartition(context).mapInArrow(predict(symbol_pairs(totals)), "key long, value double")
     values = contexts.unionByName(words.select("key", F.col("n").cast("double").alias("value")))
-    here = keys.select("block", "key").distinct().join(values, "key").select("block", "key", "value")
+    here = keys.select("block", "key").join(values, "key").select("block", "key", "value")
     return blocks.groupBy("block").cogroup(here.groupBy("block")).applyInArrow(score_block(known["n"], known["v"]), SCHEMA)
 
 
