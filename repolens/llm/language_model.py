@@ -31,7 +31,8 @@ BITS = 9           # per symbol: 0 before the text, 1 to 256 the bytes, 257 the
 END = 257
 ALPHABET = 257     # symbols that can be predicted: every byte and the end
 SLOTS = 21         # bits of a task's hash table of contexts
-COUNT_BATCH = 4_000_000
+CACHE_BATCH = 250_000  # bytes of text whose contexts are built at once, few enough for a core's cache
+COUNT_BATCHES = 16     # such batches whose contexts are counted at once
 
 
 def canonical(text: str | None) -> list[bytes]:
@@ -52,26 +53,38 @@ def context_codes(texts: list[bytes]) -> np.ndarray:
     return codes[symbols[ORDER:] > 0]
 
 
-def slots(codes: np.ndarray) -> np.ndarray:
-    return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOTS)).astype(np.int64)
+def slots(codes: np.ndarray, turn: int = 0) -> np.ndarray:
+    return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * turn * 0x632BE59BD9B4E019 & (1 << 64) - 1)
+            >> np.uint64(64 - SLOTS)).astype(np.int64)
 
 
 def count_codes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes and how often each occurs; a hash table spares sorting most of them."""
-    at, table = slots(codes), np.full(1 << SLOTS, -1)
-    table[at] = codes
-    held = table[at] == codes
-    counts = np.bincount(at[held], minlength=1 << SLOTS)
-    filled = np.flatnonzero(counts)
-    rest, rest_counts = np.unique(codes[~held], return_counts=True)
-    return np.concatenate([table[filled], rest]), np.concatenate([counts[filled], rest_counts])
+    """Distinct codes and how often each occurs.
+
+    Codes are counted in a hash table; those that lose their slot to another
+    code take another turn, and the last few are sorted.
+    """
+    found, counts, turn = [], [], 0
+    while len(codes) > 50_000:
+        at, table = slots(codes, turn), np.empty(1 << SLOTS, np.int64)
+        table[at] = codes
+        held = table[at] == codes
+        n = np.bincount(at[held], minlength=1 << SLOTS)
+        filled = np.flatnonzero(n)
+        found.append(table[filled])
+        counts.append(n[filled])
+        codes, turn = codes[~held], turn + 1
+    rest, rest_counts = np.unique(codes, return_counts=True)
+    return np.concatenate([*found, rest]), np.concatenate([*counts, rest_counts])
 
 
 class CodeValues:
     """Values of integer codes, looked up for many codes at once."""
 
     def __init__(self, codes: np.ndarray, values: np.ndarray):
-        self.table, self.value = np.full(1 << SLOTS, -1), np.zeros(1 << SLOTS)
+        self.table, self.value = np.full(1 << SLOTS, -1), np.zeros(1 << SLOTS, values.dtype)
+        order = np.argsort(values)  # of codes that share a slot the likeliest, written last, keeps it
+        codes, values = codes[order], values[order]
         at = slots(codes)
         self.table[at] = codes
         held = self.table[at] == codes
@@ -104,16 +117,19 @@ class BlockKeys:
         self.contexts = {True: [], False: []}
 
     def add(self, texts: list[str | None], learn: bool) -> None:
-        joined, size = [], 0
+        joined, size, codes = [], 0, []
         self.documents[learn] += len(texts)
         for n, text in enumerate(texts, 1):
             tokens = canonical(text)
             self.words[learn].update(tokens)
             joined.append(b" ".join(tokens))
             size += len(joined[-1])
-            if size > COUNT_BATCH or n == len(texts):
-                self.contexts[learn].append(count_codes(context_codes(joined)))
+            if size > CACHE_BATCH or n == len(texts):
+                codes.append(context_codes(joined))
                 joined, size = [], 0
+            if len(codes) > COUNT_BATCHES or n == len(texts):
+                self.contexts[learn].append(count_codes(np.concatenate(codes)))
+                codes = []
 
     def table(self, block: int) -> pa.RecordBatch:
         """``block, key, n``: each key once, ``n`` from the training documents alone."""
@@ -250,9 +266,9 @@ def score_block(train_tokens: int, train_words: int):
             out["base_score"].append(float(np.log10((c + 0.1) / space).sum()))
             texts.append(b" ".join(tokens))
             size += len(texts[-1])
-            if size > COUNT_BATCH or i == len(docs) - 1:
+            if size > CACHE_BATCH or i == len(docs) - 1:
                 starts = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
-                out["score"].extend(np.add.reduceat(contexts[context_codes(texts)], starts).tolist())
+                out["score"].extend(np.add.reduceat(contexts[context_codes(texts)], starts, dtype=float).tolist())
                 texts, size = [], 0
         n = len(docs)
         return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": pa.array(out["n_tokens"], pa.int64()),
@@ -279,7 +295,7 @@ def score_texts(documents: DataFrame, block_rows: int = 16_384) -> DataFrame:
                      block.alias("block")).write.option("compression", "zstd").parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     blocks.select("block", "held_out", "text").mapInArrow(list_keys, "block int, key long, n long") \
-        .write.parquet(f"{folder}/keys")
+        .write.option("compression", "zstd").parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
     keys.groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
@@ -289,7 +305,7 @@ def score_texts(documents: DataFrame, block_rows: int = 16_384) -> DataFrame:
     context = F.shiftright("key", BITS).bitwiseAND((1 << 2 * BITS) - 1)
     contexts = totals.filter("key >= 0").repartition(context).mapInArrow(predict(symbol_pairs(totals)), "key long, value double")
     values = contexts.unionByName(words.select("key", F.col("n").cast("double").alias("value")))
-    here = keys.select("block", "key").join(values, "key").select("block", "key", "value")
+    here = keys.select("block", "key").join(values, "key").select("block", "key", F.col("value").cast("float").alias("value"))
     return blocks.groupBy("block").cogroup(here.groupBy("block")).applyInArrow(score_block(known["n"], known["v"]), SCHEMA)
 
 
