@@ -30,7 +30,8 @@ ORDER = 5          # bytes of context
 BITS = 9           # per symbol: 0 before the text, 1 to 256 the bytes, 257 the end
 END = 257
 ALPHABET = 257     # symbols that can be predicted: every byte and the end
-SLOTS = 21         # bits of a task's hash table of contexts
+SLOTS = 21         # bits of the hash table that scores contexts
+COUNT_SLOTS = 19   # bits of the one that counts them, small enough for a core's cache
 CACHE_BATCH = 250_000  # bytes of text whose contexts are built at once, few enough for a core's cache
 COUNT_BATCHES = 16     # such batches whose contexts are counted at once
 
@@ -53,9 +54,9 @@ def context_codes(texts: list[bytes]) -> np.ndarray:
     return codes[symbols[ORDER:] > 0]
 
 
-def slots(codes: np.ndarray, turn: int = 0) -> np.ndarray:
+def slots(codes: np.ndarray, turn: int = 0, bits: int = SLOTS) -> np.ndarray:
     return (codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * turn * 0x632BE59BD9B4E019 & (1 << 64) - 1)
-            >> np.uint64(64 - SLOTS)).astype(np.int64)
+            >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def count_codes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,10 +67,10 @@ def count_codes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     found, counts, turn = [], [], 0
     while len(codes) > 50_000:
-        at, table = slots(codes, turn), np.empty(1 << SLOTS, np.int64)
+        at, table = slots(codes, turn, COUNT_SLOTS), np.empty(1 << COUNT_SLOTS, np.int64)
         table[at] = codes
         held = table[at] == codes
-        n = np.bincount(at[held], minlength=1 << SLOTS)
+        n = np.bincount(at[held], minlength=1 << COUNT_SLOTS)
         filled = np.flatnonzero(n)
         found.append(table[filled])
         counts.append(n[filled])
