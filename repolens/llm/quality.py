@@ -137,7 +137,7 @@ def quality(model: QualityModel, text: str | Column = "text") -> Column:
 
 
 def fit_on_tables(documents: DataFrame, labels: DataFrame, max_documents: int = 8_000,
-                  max_characters: int = 40_000_000) -> QualityModel:
+                  max_characters: int = 15_000_000) -> QualityModel:
     """Fit on bounded samples: documents labelled good, and documents of any kind without their labels."""
     trusted = labels.filter("doc_id is not null and quality = 1").select("doc_id")
     good = sample_texts(documents, trusted, max_documents, max_characters)

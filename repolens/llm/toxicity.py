@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -96,29 +96,44 @@ def fit(texts: Sequence[str], toxic: Sequence[int], min_documents: int = 4, max_
     y = np.asarray(toxic, dtype=float)
     if len(y) == 0 or y.min() == y.max():
         return ToxicityModel({}, 5.0 if len(y) and y[0] else -12.0)
-    bags = [[{f for w in set(WORD.findall(s)) for f in features(w)} for s in SENTENCE.findall(t.lower())] or [set()]
-            for t in texts]
-    seen, seen_toxic = Counter(), Counter()
-    for bag, label in zip(bags, y):
-        words = set().union(*bag)
-        seen.update(words)
-        if label:
-            seen_toxic.update(words)
+    words, sentences, documents = {}, array("i"), array("i")  # word numbers; where sentences and documents end
+    flat_words = array("i")
+    for text in texts:
+        for found in SENTENCE.findall(text.lower()) or [""]:
+            flat_words.extend(words.setdefault(w, len(words)) for w in set(WORD.findall(found)))
+            sentences.append(len(flat_words))
+        documents.append(len(sentences))
+    names: dict[str, int] = {}
+    of_word, cuts = array("i"), array("i", [0])
+    for word in words:
+        of_word.extend(names.setdefault(f, len(names)) for f in features(word))
+        cuts.append(len(of_word))
+    del words
+    of_word, cuts, flat_words = np.array(of_word), np.array(cuts), np.array(flat_words, dtype=np.int64)
+    sentence = np.repeat(np.arange(len(sentences)), np.diff(sentences, prepend=0))
+    document = np.repeat(np.arange(len(documents)), np.diff(documents, prepend=0))
+    sizes = np.diff(cuts)[flat_words]
+    flat = of_word[np.repeat(cuts[flat_words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+    sentence = np.repeat(sentence, sizes).astype(np.int32)
+
     n, k = len(y), int(y.sum())
-    odds = {w: math.log((seen_toxic[w] + 0.5) / (k + 1)) - math.log((c - seen_toxic[w] + 0.5) / (n - k + 1))
-            for w, c in seen.items() if c >= min_documents}
-    vocabulary = {w: i for i, w in enumerate(sorted(odds, key=lambda w: (-abs(odds[w]), w))[:max_words])}
-    rows = [sorted(vocabulary[w] for w in s if w in vocabulary) for bag in bags for s in bag]
-    sizes = np.array([len(r) for r in rows])
-    flat = np.fromiter((i for r in rows for i in r), dtype=np.int64, count=sizes.sum())
-    sentence = np.repeat(np.arange(len(rows)), sizes)
-    document = np.repeat(np.arange(n), [len(b) for b in bags])
-
-    w = np.array([max(0.0, odds[t] - 1.0) for t in vocabulary])
+    held = np.unique(document[sentence] * len(names) + flat)  # each feature once a document
+    seen = np.bincount(held % len(names), minlength=len(names))
+    bad = np.bincount(held % len(names), y[held // len(names)], len(names))
+    odds = np.log((bad + 0.5) / (k + 1)) - np.log((seen - bad + 0.5) / (n - k + 1))
+    usable = np.flatnonzero(seen >= min_documents)
+    chosen = np.sort(usable[np.argsort(-np.abs(odds[usable]), kind="stable")[:max_words]])
+    number = np.full(len(names), -1)
+    number[chosen] = np.arange(len(chosen))
+    flat = number[flat]
+    flat, sentence = flat[flat >= 0], sentence[flat >= 0]
+    names = [f for f, i in names.items() if number[i] >= 0]
+
+    w = np.maximum(0.0, odds[chosen] - 1.0) / (len(PREFIXES) + 1)
     theta = np.append(w, -7.0)
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        z = theta[-1] + np.bincount(sentence, theta[flat], len(rows))
+        z = theta[-1] + np.bincount(sentence, theta[flat], len(sentences))
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         log_clean = np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), n)
         doc_p = np.clip(-np.expm1(log_clean), 1e-9, 1)
@@ -129,7 +144,7 @@ def fit(texts: Sequence[str], toxic: Sequence[int], min_documents: int = 4, max_
         scale = rate / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
         theta = theta - scale * first / (1 - 0.9**step)
         theta[:-1] = np.sign(theta[:-1]) * np.maximum(np.abs(theta[:-1]) - scale[:-1] * penalty, 0)
-    return ToxicityModel({t: float(theta[i]) for t, i in vocabulary.items() if abs(theta[i]) > 1e-3}, float(theta[-1]))
+    return ToxicityModel({f: float(v) for f, v in zip(names, theta) if abs(v) > 1e-3}, float(theta[-1]))
 
 
 def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
@@ -146,8 +161,8 @@ def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
     return score(text)
 
 
-def fit_on_tables(documents: DataFrame, labels: DataFrame, max_documents: int = 6_000,
-                  max_characters: int = 16_000_000) -> ToxicityModel:
+def fit_on_tables(documents: DataFrame, labels: DataFrame, max_documents: int = 5_000,
+                  max_characters: int = 10_000_000) -> ToxicityModel:
     """Fit on a sample of labelled documents, bounded by both parameters.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null label are ignored.
