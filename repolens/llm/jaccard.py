@@ -10,8 +10,8 @@
 4. The rest is verified exactly on the shingles themselves.
 
 Large buckets are cut into blocks that meet pairwise, so one popular text is
-spread over many tasks.  Survivors travel as partner lists grouped by home
-blocks of similar documents, never as one row per pair.
+spread over many tasks.  Survivors travel as lists of pairs, one row for two
+home blocks of similar documents, never as one row per pair.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -147,21 +148,6 @@ def pairs_within(starts: np.ndarray, most: int = 2_000_000) -> Iterator[tuple[np
         first = last
 
 
-def partner_lists(low: np.ndarray, high: np.ndarray, doc: np.ndarray, partner: np.ndarray) -> pa.RecordBatch:
-    """One row per document and pair of home blocks with its partners, and an empty one for each partner.
-
-    The rows come sorted by the first three columns.
-    """
-    cut = runs(low, high, doc)
-    order = np.lexsort((partner, high, low))
-    others = order[runs(low[order], high[order], partner[order])[:-1]]
-    at = np.concatenate([cut[:-1], others])
-    ends = np.concatenate([cut, np.full(len(others), cut[-1])])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(low[at]), pa.array(high[at]), pa.array(np.concatenate([doc[cut[:-1]], partner[others]])),
-         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(partner))], ["low", "high", "doc_id", "partners"])
-
-
 def prune(threshold: float, tolerance: float):
     """Compare the documents of each bucket block; return partners grouped by pairs of home blocks."""
     needed = least_matches(threshold, tolerance)
@@ -187,8 +173,13 @@ def prune(threshold: float, tolerance: float):
                 if len(i):
                     swap = (home[i] > home[j]) | ((home[i] == home[j]) & (doc[i] > doc[j]))
                     i, j = np.where(swap, j, i), np.where(swap, i, j)
-                    order = np.lexsort((doc[j], doc[i], home[j], home[i]))
-                    yield partner_lists(home[i[order]], home[j[order]], doc[i[order]], doc[j[order]])
+                    order = np.lexsort((home[j], home[i]))
+                    i, j = i[order], j[order]
+                    cut = runs(home[i], home[j])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(home[i][cut[:-1]]), pa.array(home[j][cut[:-1]]),
+                         *(pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(doc[k])) for k in (i, j))],
+                        ["low", "high", "left", "right"])
 
     return compare
 
@@ -203,12 +194,14 @@ def verify(threshold: float):
             cut = runs(low, high)
             for a, b in zip(cut[:-1], cut[1:]):
                 part = table.slice(a, b - a)
+                pairs = part.filter(pc.is_null(part["doc_id"]))
+                part = part.filter(pc.is_valid(part["doc_id"]))
                 ids = part["doc_id"].to_pylist()
                 at = {d: i for i, d in enumerate(ids)}
                 sets = [shingles(t or "", hashes) for t in part["text"].to_pylist()]
                 copies, links, root = part["copies"].to_numpy(), np.zeros(len(ids), np.int64), list(range(len(ids)))
-                for i, partners in enumerate(part["partners"].to_pylist()):
-                    for j in sorted({at[p] for p in partners or ()}):
+                for left, right in zip(pairs["left"].to_pylist(), pairs["right"].to_pylist()):
+                    for i, j in zip(map(at.__getitem__, left), map(at.__getitem__, right)):
                         small, large = sorted((len(sets[i]), len(sets[j])))
                         if small < threshold * large:
                             continue
@@ -272,12 +265,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
                 (F.least("side", "other") * cells + F.greatest("side", "other")).alias("cell"))
     candidates = members.join(heads.select("doc_id", "signature", "home"), "doc_id") \
         .repartition("band", "bucket", "cell").sortWithinPartitions("band", "bucket", "cell") \
-        .mapInArrow(prune(threshold, tolerance), "low long, high long, doc_id long, partners array<long>")
+        .mapInArrow(prune(threshold, tolerance), "low long, high long, left array<long>, right array<long>")
     candidates.write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    met = candidates.groupBy("low", "high", "doc_id").agg(F.flatten(F.collect_list("partners")).alias("partners"))
+    everyone = F.array_distinct(F.flatten(F.collect_list(F.concat("left", "right"))))
+    met = candidates.groupBy("low", "high").agg(everyone.alias("docs")).select("low", "high", F.explode("docs").alias("doc_id"))
     links = met.join(heads.select("doc_id", "copies"), "doc_id").join(texts, "doc_id") \
+        .unionByName(candidates, allowMissingColumns=True) \
         .repartition("low", "high").sortWithinPartitions("low", "high") \
         .mapInArrow(verify(threshold), "src long, dst long, links long")
     links.write.parquet(f"{folder}/links")
