@@ -54,7 +54,8 @@ def mann_whitney(df: DataFrame, cols: Sequence[str], group: Column, alpha: float
     ``group`` evaluates to 1, 2 or null per row.  Values are reduced to
     counts per ``(variable, value)``; mid-ranks come from a running sum over
     the distinct values of each variable, so raw rows are never sorted.
-    Normal approximation with tie correction and continuity correction.
+    Normal approximation with tie correction and continuity correction; a
+    column with a single value has no spread and gets a null p-value.
     """
     g = group.alias("_g")
     pairs = df.select(g, F.inline(F.array(*[F.struct(F.lit(c).alias("variable"),
@@ -69,11 +70,11 @@ def mann_whitney(df: DataFrame, cols: Sequence[str], group: Column, alpha: float
     tdbl = F.col("t").cast("double")
     per_var = ranked.groupBy("variable").agg(
         F.sum(F.col("c1").cast("double") * mid).alias("R"), F.sum("c1").alias("n1"), F.sum("c2").alias("n2"),
-        F.sum(tdbl * tdbl * tdbl - tdbl).alias("ties"))
+        F.sum(tdbl * tdbl * tdbl - tdbl).alias("ties"), F.count_if(F.col("t") > 0).alias("values"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "variable string")
     per_var = names.join(per_var, "variable", "left").select(
         "variable", F.coalesce("n1", F.lit(0)).cast("bigint").alias("n1"),
-        F.coalesce("n2", F.lit(0)).cast("bigint").alias("n2"), "R", "ties")
+        F.coalesce("n2", F.lit(0)).cast("bigint").alias("n2"), "R", "ties", "values")
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
     n = n1 + n2
     defined = (F.col("n1") > 0) & (F.col("n2") > 0)
@@ -82,6 +83,6 @@ def mann_whitney(df: DataFrame, cols: Sequence[str], group: Column, alpha: float
     sigma = F.sqrt(var)
     z = F.try_divide(F.abs(F.col("u_statistic") - n1 * n2 / 2.0) - 0.5, sigma)
     out = per_var.withColumn("u_statistic", u).withColumn(
-        "p_value", F.when(defined & (var > 0), F.least(F.lit(1.0), erfc(z / _SQRT2))))
+        "p_value", F.when(defined & (F.col("values") > 1) & (var > 0), F.least(F.lit(1.0), erfc(z / _SQRT2))))
     return out.select("variable", "n1", "n2", "u_statistic", "p_value",
                       F.coalesce(F.col("p_value") < alpha, F.lit(False)).alias("significant"))

@@ -176,6 +176,12 @@ def test_mann_whitney(spark):
     assert r.p_value == pytest.approx(0.011775, abs=1e-6)
 
 
+def test_mann_whitney_of_a_constant_column_has_no_p_value(spark):
+    df = spark.range(1_000_007).select(F.lit(1).alias("f"), (F.col("id") % 2 + 1).alias("g"))
+    r = inference.mann_whitney(df, ["f"], F.col("g")).first()
+    assert r.n1 + r.n2 == 1_000_007 and r.p_value is None and not r.significant
+
+
 def test_cohorts_leave_out_larger_values_and_nulls(spark):
     df = spark.createDataFrame([(1, 100), (2, 5), (3, 101), (4, None)], "repo_id long, contributors long")
     got = {r.repo_id: r.cohort for r in cohorts.value_cohorts(df, "contributors").collect()}
