@@ -6,8 +6,8 @@ Spark's state store (``dropDuplicates`` without a watermark, so keys never
 expire and late events count under their shard label however old they
 are).  The state is partitioned by the whole triple, so a repository that
 holds a large share of the events is spread over all state partitions, and
-repeats are removed inside each input partition before the exchange, so a
-hot (repository, actor) pair sends one row per partition, not all of them.
+repeats are removed inside each batch of input rows before the exchange, so
+a hot (repository, actor) pair sends few rows, not all of them.
 Each micro-batch appends only its new triples to a table in the shared
 folder and, optionally, writes the updated per-year counts next to it.
 Offsets, state and outputs are checkpointed, so a stop and restart neither
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from repolens.operators.archive import filter_events
 from repolens.session import run_dir
-from repolens.streaming.common import partition_first, run_to_end, write_batch
+from repolens.streaming.common import distinct_in_batches, run_to_end, table_files, write_batch
 
 
 def counts_from_triples(triples: DataFrame, max_actors: int = 3) -> DataFrame:
@@ -48,7 +48,7 @@ def start_small_teams_stream(spark: SparkSession, source: str, schema: StructTyp
     triples = filter_events(events).select(
         "year", F.col("repo.id").alias("repo_id"), F.col("actor.id").alias("actor_id"))
     keys = ["year", "repo_id", "actor_id"]
-    new_triples = partition_first(triples, keys, []).dropDuplicates(keys)
+    new_triples = distinct_in_batches(triples).dropDuplicates(keys)
     triples_path, counts_path = f"{out_dir}/triples", f"{out_dir}/counts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -69,10 +69,9 @@ def read_small_teams(spark: SparkSession, out_dir: str, max_actors: int = 3) ->
 
 def small_teams_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the archive table to the end and return the per-year small-team counts."""
-    source = base_dir.rstrip("/")
-    schema = spark.read.parquet(f"{source}/archive_events.parquet").schema
+    source = table_files(base_dir, "archive_events")
+    schema = spark.read.parquet(source).schema
     work = run_dir(spark, "small-teams-stream")
-    query = start_small_teams_stream(spark, source, schema, f"{work}/out", f"{work}/checkpoint",
-                                     emit_counts=False, file_glob="archive_events.parquet")
+    query = start_small_teams_stream(spark, source, schema, f"{work}/out", f"{work}/checkpoint")
     run_to_end(query)
     return read_small_teams(spark, f"{work}/out")

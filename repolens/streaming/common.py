@@ -2,33 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def _exists(spark, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+def table_files(base_dir: str, name: str) -> str:
+    """Source pattern of a table, stored as one Parquet file or as a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write one micro-batch's output under ``batch_id=<n>``, exactly once.
 
-    A micro-batch replayed after a failure carries the same rows (its
-    offsets and state version are logged before it runs).  If an earlier
-    attempt committed the folder (``_SUCCESS`` present) the replay writes
-    nothing; otherwise the earlier attempt left no committed files and the
-    replay appends.  Nothing is ever deleted.
+    Files are written to a folder of this attempt, which readers of ``path``
+    skip, and the finished folder is renamed.  A micro-batch replayed after a
+    failure carries the same rows, so it writes nothing when its folder is
+    there already, and files of an unfinished attempt are never read.
     """
-    target = f"{path}/batch_id={batch_id}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+    spark = df.sparkSession
+    attempt, target = (spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}")
+                       for name in (f"_attempt-{uuid.uuid4().hex}", f"batch_id={batch_id}"))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
         return
-    writer = df.write.mode("append")
+    writer = df.write.format(fmt)
     if fmt == "json":
-        writer.option("ignoreNullFields", "false").json(target)
-    elif fmt == "text":
-        writer.text(target)
-    else:
-        writer.parquet(target)
+        writer = writer.option("ignoreNullFields", "false")
+    writer.save(attempt.toString())
+    if not files.rename(attempt, target):
+        raise OSError(f"could not move {attempt.toString()} to {target.toString()}")
 
 
 def run_to_end(query) -> None:
@@ -39,26 +44,15 @@ def run_to_end(query) -> None:
         raise exc
 
 
-def partition_first(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Within each input partition, keep only the first row per ``key`` by ``order``.
+def distinct_in_batches(df: DataFrame) -> DataFrame:
+    """Drop rows repeated inside each Arrow batch of the input.
 
-    This is a stateless map-side reduction, the streaming counterpart of a
-    partial aggregate: it runs before the stateful operator's exchange, so a
-    key that holds a large share of a micro-batch sends at most one row per
-    input partition across the network.  The stateful operator after it
-    still sees every key, so results do not change.
+    A stateless reduction before a stateful operator's exchange: of a row that
+    makes up much of the input, only one copy a batch crosses the network.
     """
-    schema = df.schema
-    sort_cols = list(key) + list(order)
-
-    def reduce(batches):
-        import pandas as pd
-
-        parts = [b for b in batches if not b.empty]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        pdf = pdf.sort_values(sort_cols, kind="mergesort", na_position="first")
-        yield pdf.drop_duplicates(subset=list(key), keep="first")
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return df.mapInPandas(reduce, schema)
+    return df.mapInArrow(reduce, df.schema)

@@ -1,58 +1,31 @@
 """Ingest landed search pages as a stream, emitting each qualifying key once ever.
 
-The seen-key ledger as of the start is a static table; keys emitted since
-live in Spark's state store, keyed by ``reponame`` and never expired.  Within
-a micro-batch every copy of a key reaches the same state function, which
-emits the copy with the lowest ``(landed_id, edge_index)`` only when the key
-has no state yet, so duplicates inside one page or one batch are removed as
-well.  Copies are first reduced inside each input partition, before the
-exchange, so a repository listed on many pages is no hot spot.  Each micro-batch appends its new records (full node as JSON Lines,
-nulls kept) and its new keys (ledger text) under its own batch folder, so a
-replayed batch replaces its earlier attempt and the sink is exactly-once.
+Every micro-batch is an ordinary harvest: of each key, the copy with the lowest
+``(landed_id, edge_index)`` stays, unless the key is in the ledger as of the
+start or in the keys that earlier micro-batches emitted.  The new records (full
+node as JSON Lines, nulls kept) and the new keys (ledger text) go to a folder of
+their micro-batch, which appears whole or not at all, so a replay after a
+failure finds the same ledger and adds no row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from repolens.operators.harvest import RECORD_COLUMNS, candidate_nodes
+from repolens.operators.harvest import RECORD_COLUMNS, new_records
 from repolens.operators.keys import ledger_keys
 from repolens.session import run_dir
 from repolens.sources.schemas import REPOSITORY_NODE
 from repolens.sources.tables import read_table
-from repolens.streaming.common import partition_first, run_to_end, write_batch
-
-OUT_SCHEMA = ("reponame string, landed_id long, edge_index int, stargazerCount long, created_at timestamp, "
-              "primary_language string, language_count int, node_json string")
-STATE_SCHEMA = "landed_id long"
-
-
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["landed_id", "edge_index"]).head(1)
-        if best is None or (top["landed_id"].iat[0], top["edge_index"].iat[0]) < \
-                (best["landed_id"].iat[0], best["edge_index"].iat[0]):
-            best = top
-    if state.exists or best is None:
-        return
-    state.update((int(best["landed_id"].iat[0]),))
-    yield best[["reponame", "landed_id", "edge_index", "stargazerCount", "created_at", "primary_language",
-                "language_count", "node_json"]]
+from repolens.streaming.common import run_to_end, table_files, write_batch
 
 
 def start_ingest_stream(spark: SparkSession, source: str, schema: StructType, ledger: DataFrame,
-                        out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None, file_glob: str = "*.parquet",
-                        available_now: bool = True):
+                        out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                        file_glob: str = "*.parquet", available_now: bool = True):
     """Start the ingest over a folder (or file) of landed search pages.
 
     ``ledger`` holds the keys already harvested (column ``reponame``).
@@ -61,24 +34,21 @@ def start_ingest_stream(spark: SparkSession, source: str, schema: StructType, le
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pages = reader.parquet(source)
-    cand = candidate_nodes(pages, with_node=True).select(*RECORD_COLUMNS, F.to_json("node").alias("node_json"))
-    cand = cand.join(ledger.select("reponame"), "reponame", "left_anti")
-    cand = partition_first(cand, ["reponame"], ["landed_id", "edge_index"])
-    firsts = cand.groupBy("reponame").applyInPandasWithState(
-        _first_copy, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     records_path, ledger_path = f"{out_dir}/records", f"{out_dir}/ledger"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def on_batch(pages: DataFrame, batch_id: int) -> None:
+        known = ledger.select("reponame")
+        if batch_id:
+            emitted = spark.read.text(ledger_path).filter(F.col("batch_id") < batch_id)
+            known = known.unionByName(emitted.select(F.col("value").alias("reponame")))
+        records = new_records(pages, known, with_node=True).persist()
         try:
-            recs = batch.select(*RECORD_COLUMNS, F.from_json("node_json", REPOSITORY_NODE).alias("node"))
-            write_batch(recs, records_path, batch_id, fmt="json")
-            write_batch(batch.select(F.col("reponame").alias("value")), ledger_path, batch_id, fmt="text")
+            write_batch(records, records_path, batch_id, fmt="json")
+            write_batch(records.select(F.col("reponame").alias("value")), ledger_path, batch_id, fmt="text")
         finally:
-            batch.unpersist()
+            records.unpersist()
 
-    writer = firsts.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = reader.parquet(source).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -97,11 +67,10 @@ def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the landed pages to the end and return the emitted records."""
-    source = base_dir.rstrip("/")
-    schema = spark.read.parquet(f"{source}/search_pages.parquet").schema
+    source = table_files(base_dir, "search_pages")
+    schema = spark.read.parquet(source).schema
     ledger = ledger_keys(read_table(spark, base_dir, "seen_keys"))
     work = run_dir(spark, "ingest-stream")
-    query = start_ingest_stream(spark, source, schema, ledger, f"{work}/out", f"{work}/checkpoint",
-                                file_glob="search_pages.parquet")
+    query = start_ingest_stream(spark, source, schema, ledger, f"{work}/out", f"{work}/checkpoint")
     run_to_end(query)
     return read_records(spark, f"{work}/out")

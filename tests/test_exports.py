@@ -65,6 +65,7 @@ def test_replayed_stream_batch_is_not_written_twice(spark, scratch):
 
     df = spark.createDataFrame([(1,), (2,)], "x long")
     path = os.path.join(scratch, "sink")
+    df.write.parquet(os.path.join(path, "_attempt-interrupted"))  # what a write stopped before its end leaves
     write_batch(df, path, 0)
     write_batch(df, path, 0)
     write_batch(df, path, 1)

@@ -64,3 +64,16 @@ def test_ingest_stream_emits_each_key_once_across_a_restart(spark, data_dir, scr
     assert got == want
     keys = spark.read.text(os.path.join(out, "ledger")).collect()
     assert len(keys) == len({r.value for r in keys}) == len(want)
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.01")
+    for table, order in (("archive_events", "event_id"), ("search_pages", "landed_id"), ("seen_keys", None)):
+        source, target = os.path.join(base, f"{table}.parquet"), os.path.join(scratch, f"{table}.parquet")
+        if order:
+            split_table(source, target, 3, order)
+        else:
+            os.symlink(source, target)
+    assert archive_stream.small_teams_stream(spark, scratch).collect() == archive.small_teams_per_year(spark, base).collect()
+    got = sorted(map(tuple, ingest.ingest_stream(spark, scratch).collect()))
+    assert got == sorted(map(tuple, harvest.harvest_new_records(spark, base).collect()))
