@@ -1,31 +1,22 @@
 """Column statistics: exact and approximate quantiles, fences, summaries.
 
 Quantiles are exact by default and interpolate linearly at position
-``(n - 1) p`` of the sorted non-null values (``percentile`` in Spark SQL).
-Its aggregation buffer holds one entry per distinct value, which suits
-count-like columns; ``approx=True`` switches to ``percentile_approx`` whose
-buffer is a bounded sketch.  Every statistic of many columns is computed in
-one wide aggregate, i.e. one scan, and reshaped to a long table afterwards.
+``(n - 1) p`` of the sorted non-null values.  They are selected by rank from
+range-partitioned value counts, so no task holds the distinct values of a
+column.  ``approx=True`` uses ``percentile_approx``, a bounded sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUARTILES = (0.25, 0.5, 0.75)
-
-# Session setting choosing how exact quantiles are computed: "buffer" (Spark's
-# percentile aggregate) or "ranks" (rank selection over value counts).
-QUANTILE_METHOD_CONF = "spark.repolens.exactQuantiles"
+from repolens.session import shared_dir
 
-
-def quantile_method(spark) -> str:
-    return spark.conf.get(QUANTILE_METHOD_CONF, "buffer")
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def quantiles_by_rank(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES,
@@ -39,8 +30,6 @@ def quantiles_by_rank(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
     The two ranks around ``(n - 1) p`` are then picked out by a filter, so
     at most ``2 * len(cols) * len(probs)`` rows reach the driver.
     """
-    from repolens.session import shared_dir
-
     spark = df.sparkSession
     shared_dir(spark)
     vals = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("x"))
@@ -91,14 +80,6 @@ def quantiles_by_rank(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
     return out
 
 
-def _q(c: str, probs: Sequence[float], approx: bool, accuracy: int) -> Column:
-    col = F.col(c).cast("double")
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if approx:
-        return F.percentile_approx(col, arr, accuracy)
-    return F.percentile(col, arr)
-
-
 def long_from_row(row_df: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn a one-row aggregate into a long table with ``inline``."""
     return row_df.select(F.inline(F.array(*structs)))
@@ -110,33 +91,22 @@ def quantile_table(df: DataFrame, cols: Sequence[str], probs: Sequence[float] =
 
     A column without non-null values gives null values.
     """
-    if not approx and quantile_method(df.sparkSession) == "ranks":
-        fitted = quantiles_by_rank(df, cols, probs)
-        rows = [(c, float(p), fitted[c][j]) for c in cols for j, p in enumerate(probs)]
-        return df.sparkSession.createDataFrame(rows, "variable string, p double, value double")
-    wide = df.agg(*[_q(c, probs, approx, accuracy).alias(f"q_{i}") for i, c in enumerate(cols)])
-    structs = [F.struct(F.lit(c).alias("variable"), F.lit(float(p)).alias("p"),
-                        F.col(f"q_{i}")[j].cast("double").alias("value"))
-               for i, c in enumerate(cols) for j, p in enumerate(probs)]
-    return long_from_row(wide, structs)
+    fitted = fit_quantiles(df, cols, probs, approx, accuracy)
+    rows = [(c, float(p), fitted[c][j]) for c in cols for j, p in enumerate(probs)]
+    return df.sparkSession.createDataFrame(rows, "variable string, p double, value double")
 
 
 def fit_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES,
-                  approx: bool = False) -> dict[str, list[float | None]]:
+                  approx: bool = False, accuracy: int = 10000) -> dict[str, list[float | None]]:
     """Quantiles as driver-side numbers, for use as literals in later steps.
 
     The result is ``len(cols) * len(probs)`` numbers whatever the data size.
-    Exact quantiles use the method named by the session setting
-    ``spark.repolens.exactQuantiles`` (``buffer`` or ``ranks``).
     """
-    if not approx and quantile_method(df.sparkSession) == "ranks":
+    if not approx:
         return quantiles_by_rank(df, cols, probs)
-    row = df.agg(*[_q(c, probs, approx, 10000).alias(f"q_{i}") for i, c in enumerate(cols)]).first()
-    out = {}
-    for i, c in enumerate(cols):
-        vals = row[f"q_{i}"]
-        out[c] = list(vals) if vals is not None else [None] * len(probs)
-    return out
+    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), [float(p) for p in probs], accuracy).alias(f"q_{i}")
+                   for i, c in enumerate(cols)]).first()
+    return {c: list(row[i]) if row[i] is not None else [None] * len(probs) for i, c in enumerate(cols)}
 
 
 def fit_fences(df: DataFrame, cols: Sequence[str], k: float) -> dict[str, tuple]:
@@ -155,44 +125,33 @@ def fit_fences(df: DataFrame, cols: Sequence[str], k: float) -> dict[str, tuple]
 
 def iqr_fences(df: DataFrame, cols: Sequence[str], ks: Sequence[float] = (1.5, 3.0)) -> DataFrame:
     """Long table ``variable, k, q1, q3, iqr, lower, upper``; an IQR of 0 is not special."""
-    ranks = quantile_method(df.sparkSession) == "ranks"
-    if ranks:
-        fitted = quantiles_by_rank(df, cols, (0.25, 0.75))
-        wide = df.sparkSession.range(1)
-    else:
-        wide = df.agg(*[_q(c, (0.25, 0.75), False, 0).alias(f"q_{i}") for i, c in enumerate(cols)])
+    fitted = fit_quantiles(df, cols, (0.25, 0.75))
     structs = []
-    for i, c in enumerate(cols):
-        if ranks:
-            q1, q3 = (F.lit(v).cast("double") for v in fitted[c])
-        else:
-            q1 = F.col(f"q_{i}")[0].cast("double")
-            q3 = F.col(f"q_{i}")[1].cast("double")
+    for c in cols:
+        q1, q3 = (F.lit(v).cast("double") for v in fitted[c])
         for k in ks:
             structs.append(F.struct(
                 F.lit(c).alias("variable"), F.lit(float(k)).alias("k"), q1.alias("q1"), q3.alias("q3"),
                 (q3 - q1).alias("iqr"), (q1 - F.lit(float(k)) * (q3 - q1)).alias("lower"),
                 (q3 + F.lit(float(k)) * (q3 - q1)).alias("upper")))
-    return long_from_row(wide, structs)
+    return long_from_row(df.sparkSession.range(1), structs)
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, min, quartiles and max of non-null values."""
-    ranks = quantile_method(df.sparkSession) == "ranks"
-    fitted = quantiles_by_rank(df, cols, QUARTILES) if ranks else {}
+    fitted = fit_quantiles(df, cols)
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = F.array(*[F.lit(v).cast("double") for v in fitted[c]]) if ranks else _q(c, QUARTILES, False, 0)
         aggs += [F.count(x).alias(f"n_{i}"), F.avg(x).alias(f"mean_{i}"),
                  F.stddev_samp(x).alias(f"sd_{i}"), F.min(x).alias(f"min_{i}"),
-                 F.max(x).alias(f"max_{i}"), F.first(q).alias(f"q_{i}") if ranks else q.alias(f"q_{i}")]
+                 F.max(x).alias(f"max_{i}")]
     wide = df.agg(*aggs)
     structs = [F.struct(
         F.lit(c).alias("variable"), F.col(f"n_{i}").alias("count"), F.col(f"mean_{i}").alias("mean"),
         F.col(f"sd_{i}").alias("std"), F.col(f"min_{i}").alias("min"),
-        F.col(f"q_{i}")[0].cast("double").alias("q1"), F.col(f"q_{i}")[1].cast("double").alias("median"),
-        F.col(f"q_{i}")[2].cast("double").alias("q3"), F.col(f"max_{i}").alias("max"))
+        *[F.lit(v).cast("double").alias(name) for name, v in zip(("q1", "median", "q3"), fitted[c])],
+        F.col(f"max_{i}").alias("max"))
         for i, c in enumerate(cols)]
     return long_from_row(wide, structs)
 
@@ -204,18 +163,15 @@ def population_stats(df: DataFrame, col: str) -> DataFrame:
     and interpolated quartiles ``q1, q2, q3``.  No row when no value remains.
     """
     x = F.col(col)
-    if quantile_method(df.sparkSession) == "ranks":
-        q = F.first(F.array(*[F.lit(v).cast("double") for v in quantiles_by_rank(df, [col], QUARTILES)[col]]))
-    else:
-        q = F.percentile(x.cast("double"), F.array(*[F.lit(p) for p in QUARTILES]))
-    out = df.agg(F.count(x).alias("n"), F.avg(x.cast("double")).alias("mean"), q.alias("_q"),
+    q1, q2, q3 = (F.lit(v).cast("double") for v in fit_quantiles(df, [col])[col])
+    out = df.agg(F.count(x).alias("n"), F.avg(x.cast("double")).alias("mean"),
                  F.var_pop(x.cast("double")).alias("variance"),
                  F.stddev_pop(x.cast("double")).alias("std_dev"),
                  F.min(x).alias("minimum"), F.max(x).alias("maximum"))
     return out.filter(F.col("n") > 0).select(
-        "n", "mean", F.col("_q")[1].alias("median"), "variance", "std_dev",
+        "n", "mean", q2.alias("median"), "variance", "std_dev",
         F.col("minimum").cast("bigint").alias("minimum"), F.col("maximum").cast("bigint").alias("maximum"),
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"), F.col("_q")[2].alias("q3"))
+        q1.alias("q1"), q2.alias("q2"), q3.alias("q3"))
 
 
 def table_profile(df: DataFrame) -> DataFrame:

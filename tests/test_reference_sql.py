@@ -36,15 +36,3 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
         pytest.skip("no odd tables")
     ok, msg = compare(job(name)(spark, base), SQL[name], base)
     assert ok, msg
-
-
-@pytest.mark.parametrize("name", ["describe_columns", "exact_quantiles", "iqr_fences", "trim_sequential",
-                                  "contributor_stats", "robust_scale", "quantile_cohorts", "outlier_split_export"])
-def test_rank_selected_quantiles_give_the_same_answers(spark, data_dir, name):
-    base = os.path.join(data_dir, "sf0.01")
-    spark.conf.set("spark.repolens.exactQuantiles", "ranks")
-    try:
-        ok, msg = compare(job(name)(spark, base), SQL[name], base)
-    finally:
-        spark.conf.set("spark.repolens.exactQuantiles", "buffer")
-    assert ok, msg
