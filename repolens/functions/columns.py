@@ -31,23 +31,25 @@ def trim_ws(c) -> Column:
     return F.regexp_replace(_col(c), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
 
 
+# The latest time a timestamp holds, as epoch milliseconds.
+MAX_EPOCH_MILLIS = 9223372036854775
+
+
 def parse_time(c) -> Column:
     """Parse a time stored as ISO-8601 text or as epoch digits, in UTC.
 
     Text made only of digits is epoch milliseconds when it has 13 or more
-    digits and epoch seconds otherwise.  Anything else is read as ISO-8601
-    text; text that does not parse, or carries surrounding white space,
-    becomes null.  Digit strings too long for a timestamp are null as well.
+    digits and epoch seconds otherwise; times later than a timestamp can hold
+    are null.  Anything else must start with a full ISO-8601 date.  Other
+    text, a time of day alone and surrounding white space give null.
     """
     s = _col(c).cast("string")
     digits = s.rlike(r"^[0-9]+$")
-    n = F.length(s)
+    number = s.try_cast("bigint")
     return (
-        F.when(s.isNull() | s.rlike(r"^\s|\s$"), F.lit(None).cast("timestamp"))
-        .when(digits & (n >= 13) & (n <= 15), F.timestamp_millis(s.cast("bigint")))
-        .when(digits & (n < 13), F.timestamp_seconds(s.cast("bigint")))
-        .when(digits, F.lit(None).cast("timestamp"))
-        .otherwise(F.try_to_timestamp(s))
+        F.when(digits & (F.length(s) < 13), F.timestamp_seconds(number))
+        .when(digits & (number <= MAX_EPOCH_MILLIS), F.timestamp_millis(number))
+        .when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}") & ~s.rlike(r"\s$"), F.try_to_timestamp(s))
     )
 
 

@@ -1,8 +1,7 @@
 """Discrete mutual information between categorical and numeric columns.
 
-All pairs come from one contingency aggregate: each row is expanded to its
-``(categorical, value)`` and ``(numeric, value)`` pairs, the joint counts
-are grouped once, and the marginals are grouped from the same expansion.
+Joint counts come from one aggregate over each row's pairs of categorical and
+numeric values, marginal counts from its single values.
 The score is summed per pair with the exact formula, so a pair whose joint
 counts equal a marginal contributes ``ln 1 = 0`` exactly.
 """
@@ -20,11 +19,8 @@ def mutual_information(df: DataFrame, categorical: Sequence[str], numeric: Seque
     """MI in nats for every ``categorical x numeric`` pair, keeping ``mi > min_mi``.
 
     Every distinct raw value is a category and null is a category too.
-    Output ``categorical, numeric, mi``.  The input is expanded once into the
-    joint counts of all pairs; the marginals of ``x`` are summed from the
-    joint counts of the first numeric column and those of ``y`` from the
-    first categorical column, so the expansion and its exchange run once
-    (Spark reuses the exchange) and nothing else rescans the rows.
+    Output ``categorical, numeric, mi``.  Only the joint counts expand a
+    row to every pair of columns; the marginals expand it to one entry a column.
     """
     cats = F.array(*[F.struct(F.lit(c).alias("cat"), F.col(f"`{c}`").cast("string").alias("x"))
                      for c in categorical])
@@ -32,8 +28,8 @@ def mutual_information(df: DataFrame, categorical: Sequence[str], numeric: Seque
                      for c in numeric])
     joint = df.select(F.inline(cats), nums.alias("nums")).select("cat", "x", F.inline("nums")) \
         .groupBy("cat", "num", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
-    nx = joint.filter(F.col("num") == numeric[0]).groupBy("cat", "x").agg(F.sum("nxy").alias("nx"))
-    ny = joint.filter(F.col("cat") == categorical[0]).groupBy("num", "y").agg(F.sum("nxy").alias("ny"))
+    nx = df.select(F.inline(cats)).groupBy("cat", "x").agg(F.count(F.lit(1)).alias("nx"))
+    ny = df.select(F.inline(nums)).groupBy("num", "y").agg(F.count(F.lit(1)).alias("ny"))
     total = df.count()
     if total == 0:
         return df.sparkSession.createDataFrame([], "categorical string, numeric string, mi double")

@@ -54,15 +54,15 @@ def silhouette(points: DataFrame, id_col: str, label_col: str, cols: Sequence[st
 
 
 def silhouette_estimate(points: DataFrame, id_col: str, label_col: str, cols: Sequence[str],
-                        sample_size: int = 20000, seed: int = 42, block_size: int = 2048) -> DataFrame:
+                        sample_size: int = 110_000, seed: int = 42, block_size: int = 2048) -> DataFrame:
     """Mean silhouette scored on a hash sample of points against *all* rows.
 
     Up to ``sample_size`` rows the sample is the whole table and the value
     is exact.  Beyond it, ``sample_size`` points chosen by a seeded hash are
     scored exactly; each score lies in [-1, 1], so by Hoeffding's inequality
     the mean is within 0.02 of the exact value with probability at least
-    ``1 - 2 exp(-sample_size * 0.02**2 / 2)`` (above 0.98 for 20,000 points,
-    and finite-population sampling only tightens this).
+    ``1 - 2 exp(-sample_size * 0.02**2 / 2)``: with 110,000 points, all but
+    one in a billion samples.
     """
     pts = points.select(id_col, F.col(label_col).cast("long").alias(label_col), *cols)
     st = pts.agg(F.count_distinct(label_col).alias("k"), F.count(F.lit(1)).alias("n")).first()
@@ -82,7 +82,7 @@ def silhouette_estimate(points: DataFrame, id_col: str, label_col: str, cols: Se
 
 
 def silhouette_many(points: DataFrame, id_col: str, label_cols: Sequence[str], cols: Sequence[str],
-                    sample_size: int = 20000, seed: int = 42, block_size: int = 2048) -> DataFrame:
+                    sample_size: int = 110_000, seed: int = 42, block_size: int = 2048) -> DataFrame:
     """Mean silhouette of several labellings of the same points from one distance pass.
 
     ``points`` holds the features and one label column per labelling.  Each
@@ -151,16 +151,11 @@ def fit_centroids(points: DataFrame, label_col: str, cols: Sequence[str]) -> dic
     return {r[label_col]: (r["_n"], np.array([r[c] for c in cols], dtype=float)) for r in rows}
 
 
-BROADCAST_CLUSTERS = 100_000
-
-
 def davies_bouldin(points: DataFrame, label_col: str, cols: Sequence[str]) -> DataFrame:
     """Davies-Bouldin index: ``n_clusters, davies_bouldin`` (null under two clusters).
 
     Centroids are one grouped aggregate (one row per cluster); the spread of
     each cluster is a second aggregate of distances to its centroid.  The
-    centroid table is broadcast only while the number of clusters is at most
-    ``BROADCAST_CLUSTERS``; beyond that it is joined by a shuffle.  The
     ``k x k`` ratio step runs in blocks of rows with NumPy.
     """
     spark = points.sparkSession
@@ -170,8 +165,7 @@ def davies_bouldin(points: DataFrame, label_col: str, cols: Sequence[str]) -> Da
         return spark.createDataFrame([(k, None)], "n_clusters bigint, davies_bouldin double")
     cdf = spark.createDataFrame([(lab, *[float(x) for x in v]) for lab, (_, v) in cents.items()],
                                 f"{label_col} long, " + ", ".join(f"c_{i} double" for i in range(len(cols))))
-    side = F.broadcast(cdf) if k <= BROADCAST_CLUSTERS else cdf
-    j = points.withColumn(label_col, F.col(label_col).cast("long")).join(side, label_col)
+    j = points.withColumn(label_col, F.col(label_col).cast("long")).join(cdf, label_col)
     dist = F.sqrt(sum((F.col(c) - F.col(f"c_{i}")) ** 2 for i, c in enumerate(cols)))
     spread = {r[label_col]: r["s"] for r in j.groupBy(label_col).agg(F.avg(dist).alias("s")).collect()}
     labs = list(cents)

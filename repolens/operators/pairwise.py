@@ -54,6 +54,22 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(sq, 0.0))
 
 
+def within(a: np.ndarray, b: np.ndarray, eps: float, portion: int = 1 << 18) -> np.ndarray:
+    """Which rows of ``a`` and ``b`` are at most ``eps`` apart.
+
+    Pairs too close to ``eps`` for the rounding of :func:`distances` are
+    decided by subtracting the rows.
+    """
+    d = distances(a, b)
+    near = d <= eps
+    largest = max(np.abs(a).max(initial=0.0), np.abs(b).max(initial=0.0), eps)
+    i, j = np.nonzero(np.abs(d * d - eps * eps) <= 1e-13 * a.shape[1] * largest**2)
+    for k in range(0, len(i), portion):
+        x, y = i[k:k + portion], j[k:k + portion]
+        near[x, y] = np.sqrt(((a[x] - b[y]) ** 2).sum(1)) <= eps
+    return near
+
+
 def cluster_distance_sums(points: DataFrame, id_col: str, label_col: str, cols: Sequence[str],
                           queries: DataFrame | None = None, block_size: int = 2048) -> DataFrame:
     """Per query point and reference cluster: sum of distances and number of points.

@@ -35,7 +35,7 @@ def cumulative_cutoff(df: DataFrame, order: str, value: str, threshold: float =
     """Running sum of ``value`` in ``order`` and whether each row is within the first that reaches it.
 
     Adds ``cumulative`` and ``selected``; the cut is the first 1-based
-    position whose running sum reaches ``threshold`` (every row when none
+    position whose running sum reaches ``threshold`` (position 1 when none
     does).  Meant for short ordered tables such as explained variances.
     """
     keys = list(by)
@@ -43,8 +43,7 @@ def cumulative_cutoff(df: DataFrame, order: str, value: str, threshold: float =
     run = df.withColumn("cumulative", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))) \
         .withColumn("_pos", F.row_number().over(w))
     whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    cut = F.coalesce(F.min(F.when(F.col("cumulative") >= threshold - 1e-12, F.col("_pos"))).over(whole),
-                     F.max("_pos").over(whole))
+    cut = F.coalesce(F.min(F.when(F.col("cumulative") >= threshold - 1e-12, F.col("_pos"))).over(whole), F.lit(1))
     return run.withColumn("selected", F.col("_pos") <= cut).drop("_pos")
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repolens.operators import clustering, metrics
+from repolens.operators.pairwise import within
 
 NINE = [(0, 0), (0, 1), (1, 0), (10, 10), (10, 11), (11, 10), (20, 0), (20, 1), (21, 0)]
 
@@ -206,3 +207,12 @@ def test_silhouette_many_equals_one_at_a_time(spark):
         assert many[lab] == pytest.approx(one.silhouette, abs=1e-9)
         assert many[lab] == pytest.approx(brute_silhouette(x, df.select(lab).toPandas()[lab].to_numpy()), abs=1e-9)
     assert many["l2"] is None
+
+
+def test_pairs_exactly_at_eps_are_neighbours():
+    rng = np.random.default_rng(3)
+    a = rng.integers(0, 64, (400, 5)) / 64.0
+    b = a[::-1].copy()
+    b[:, 2] += 0.5
+    want = np.sqrt(((a[:, None, :] - b[None, :, :]) ** 2).sum(-1)) <= 0.5
+    assert (within(a, b, 0.5, portion=7) == want).all() and want.any()

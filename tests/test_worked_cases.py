@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from repolens.functions.columns import parse_time
 from repolens.operators import archive, cohorts, histogram, inference, keys, outliers, stats, timeseries, transforms
 from repolens.operators.dependence import mutual_information
 from repolens.sources import landed
@@ -221,6 +222,19 @@ def test_cumulative_cutoff(spark):
     out = timeseries.cumulative_cutoff(df, "i", "r", 0.85).orderBy("i").collect()
     assert [r.selected for r in out] == [True, True, False]
     assert out[-1].cumulative == pytest.approx(1.0)
+    never = timeseries.cumulative_cutoff(df, "i", "r", 1.5).orderBy("i").collect()
+    assert [r.selected for r in never] == [True, False, False]
+
+
+def test_times_need_a_date(spark):
+    texts = ["12:30:00", "T12:30", "2020-05-01", "2020-05-01T12:30:00Z", " 2020-05-01", "2020-05-01 ", "soon", "", None,
+             "1588336200", "1588336200000", "0001588336200000", "99999999999999999999"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r.s for r in df.orderBy("i").select(F.unix_timestamp(parse_time("t")).alias("s")).collect()]
+    noon = 1588336200
+    assert got == [None, None, noon - 45000, noon, None, None, None, None, None, noon, noon, noon, None]
+    late = spark.createDataFrame([("1000000000000000",)], "t string").select(F.year(parse_time("t")).alias("y")).first()
+    assert late.y == 33658
 
 
 def test_rank_selected_quantiles_equal_the_percentile_aggregate(spark, data_dir):
@@ -231,10 +245,9 @@ def test_rank_selected_quantiles_equal_the_percentile_aggregate(spark, data_dir)
     df = spark.read.parquet(os.path.join(data_dir, "sf0.01", "repo_flat.parquet"))
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
     by_rank = stats.quantiles_by_rank(df, NUMERIC, probs, partitions=5)
-    spark.conf.set(stats.QUANTILE_METHOD_CONF, "buffer")
-    by_buffer = stats.fit_quantiles(df, NUMERIC, probs)
+    whole = df.agg(*[F.percentile(c, F.array(*map(F.lit, probs))).alias(c) for c in NUMERIC]).first()
     for c in NUMERIC:
-        assert by_rank[c] == pytest.approx(by_buffer[c], abs=1e-9)
+        assert by_rank[c] == pytest.approx(whole[c], abs=1e-9)
     small = spark.createDataFrame([(x,) for x in V] + [(None,)], "x long")
     assert stats.quantiles_by_rank(small, ["x"], (0.25, 0.5, 0.75))["x"] == pytest.approx([2.25, 3.5, 8.5])
     assert stats.quantiles_by_rank(small.filter("x > 1000"), ["x"])["x"] == [None, None, None]
