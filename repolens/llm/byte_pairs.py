@@ -25,6 +25,8 @@ from repolens.sources.tables import read_table
 #: The public split pattern of the rank files: contractions, words, numbers, other marks, blanks.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 BUCKETS = 1 << 16
+NO_RANK = 2**31 - 1
+EDGE = "\uffff"
 
 
 def read_ranks(path: str) -> list[tuple[str, int]]:
@@ -46,15 +48,36 @@ def rank_lookup(spark: SparkSession, ranks: list[tuple[str, int]]):
 
 
 def merge_word(word: Column, rank) -> Column:
-    """Token ids of one word, given as byte characters."""
-    def merge(pieces: Column, _: Column) -> Column:
-        pair = lambda i: F.concat(F.get(pieces, i), F.get(pieces, i + 1))
-        ranked = F.transform(F.sequence(F.lit(0), F.size(pieces) - 2), lambda i: F.struct(rank(pair(i)).alias("rank"), i.alias("at")))
-        best = F.array_min(F.filter(ranked, lambda p: p["rank"].isNotNull()))
-        return F.get(F.transform(F.array(best), lambda b: F.when(b.isNull(), pieces).otherwise(F.concat(
-            F.slice(pieces, 1, b["at"]), F.array(pair(b["at"])), F.slice(pieces, b["at"] + 3, F.size(pieces))))), F.lit(0))
-
-    merged = F.aggregate(F.sequence(F.lit(2), F.length(word)), F.split(word, ""), merge, lambda p: F.transform(p, rank))
+    """Token ids of one word, given as byte characters.
+
+    The fold carries the rank of every neighbouring pair, so a merge looks up
+    only the two pairs it makes.  ``EDGE`` closes both ends; no pair holds it.
+    """
+    ranked = lambda pair: F.coalesce(rank(pair), F.lit(NO_RANK))
+    ends = F.array(F.lit(EDGE))
+    letters = F.split(word, "")
+    state = F.struct(F.concat(ends, letters, ends).alias("pieces"),
+                     F.concat(F.array(F.lit(NO_RANK)),
+                              F.transform(letters, lambda _, i: F.when(
+                                  i + 1 < F.length(word), ranked(F.substr(word, i + 1, F.lit(2)))).otherwise(NO_RANK)))
+                     .alias("ranks"))
+
+    def merge(state: Column, _: Column) -> Column:
+        def join_at(at: Column) -> Column:
+            pieces, ranks = state["pieces"], state["ranks"]
+            joined = F.concat(F.get(pieces, at - 1), F.get(pieces, at))
+            return F.struct(
+                F.concat(F.slice(pieces, 1, at - 1), F.array(joined), F.slice(pieces, at + 2, F.size(pieces))).alias("pieces"),
+                F.concat(F.slice(ranks, 1, at - 2),
+                         F.array(ranked(F.concat(F.get(pieces, at - 2), joined)), ranked(F.concat(joined, F.get(pieces, at + 1)))),
+                         F.slice(ranks, at + 2, F.size(ranks))).alias("ranks"))
+
+        best = F.array_min(state["ranks"])
+        place = F.array(F.array_position(state["ranks"], best).cast("int"))
+        return F.when(best == NO_RANK, state).otherwise(F.get(F.transform(place, join_at), F.lit(0)))
+
+    merged = F.aggregate(F.sequence(F.lit(2), F.length(word)), state, merge,
+                         lambda s: F.transform(F.slice(s["pieces"], 2, F.size(s["pieces"]) - 2), rank))
     whole = rank(word)
     return F.when(whole.isNotNull(), F.array(whole)).otherwise(merged)
 
@@ -72,17 +95,14 @@ def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def join_words(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """Token ids of each document in a block (32-bit little-endian), and the bytes they decode to."""
+    """Token ids of each document in a block."""
     text = [w.encode("latin-1").decode() for w in words["word"].to_pylist()]
     ids = dict(zip(text, words["ids"].to_pylist()))
-    pieces = dict(zip(text, words["decoded"].to_pylist()))
     rows = []
     for doc_id, whole in zip(docs["doc_id"].to_pylist(), docs["text"].to_pylist()):
-        found = PATTERN.findall(whole or "")
-        rows.append((doc_id, [i for w in found for i in ids[w]], b"".join(pieces[w] for w in found)))
-    columns = list(zip(*rows)) or [[], [], []]
-    return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "ids": pa.array(columns[1], pa.list_(pa.int32())),
-                     "decoded": pa.array(columns[2], pa.binary())})
+        rows.append((doc_id, [i for w in PATTERN.findall(whole or "") for i in ids[w]]))
+    columns = list(zip(*rows)) or [[], []]
+    return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "ids": pa.array(columns[1], pa.list_(pa.int32()))})
 
 
 def encode_texts(documents: DataFrame, rank_file: str, block_rows: int = 8_192) -> DataFrame:
@@ -108,11 +128,11 @@ def encode_texts(documents: DataFrame, rank_file: str, block_rows: int = 8_192)
     pieces = F.from_json(F.lit(json.dumps(by_id)), "array<string>")
     decode = lambda ids: F.encode(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""), "ISO-8859-1")
     merged = words.select("word").distinct().select("word", merge_word(F.col("word"), rank_lookup(spark, ranks)).alias("ids"))
-    merged.select("word", "ids", decode(F.col("ids")).alias("decoded")).write.parquet(f"{folder}/merged")
+    merged.write.option("compression", "zstd").parquet(f"{folder}/merged")
     merged = spark.read.parquet(f"{folder}/merged")
     here = words.distinct().join(merged, "word")
     return blocks.groupBy("block").cogroup(here.groupBy("block")).applyInArrow(
-        join_words, "doc_id long, ids array<int>, decoded binary")
+        join_words, "doc_id long, ids array<int>").withColumn("decoded", decode(F.col("ids")))
 
 
 def encoded_documents(spark, base_dir: str, rank_file: str | None = None) -> DataFrame:
