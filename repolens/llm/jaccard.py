@@ -236,7 +236,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
     columns are ignored.  Returns a row per document: ``doc_id``, ``class_id``
     (smallest id that chains of links reach) and ``n_links`` (other
     documents whose shingle sets have a Jaccard likeness of at least
-    ``threshold``).  Null, empty and wordless texts have no links.
+    ``threshold``).  Null, empty and wordless texts have no links.  A row that
+    is there twice gets two equal rows, each counting the other as a link; a
+    null id gets no class.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "near")
@@ -245,7 +247,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     first = sketches.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    heads = first.join(sketches.select("doc_id", "signature"), "doc_id")
+    heads = first.join(sketches.select("doc_id", "set_key", "signature").dropDuplicates(["doc_id", "set_key"]), ["doc_id", "set_key"])
     # similar signatures sort next to each other, so home blocks hold documents that are likely partners
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     block = F.floor((F.monotonically_increasing_id() % (1 << 33)) / BLOCK) + F.shiftleft(F.spark_partition_id().cast("long"), 32)
@@ -282,7 +284,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
     counts = links.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))
     heads = first.withColumnRenamed("doc_id", "id").join(groups, "id").join(counts, "id", "left")
     classed = sketches.select("doc_id", "set_key").join(heads, "set_key") \
-        .select("doc_id", F.col("label").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select("doc_id", F.col("label").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")) \
+        .dropDuplicates(["doc_id"])
     return texts.select("doc_id").join(classed, "doc_id", "left") \
         .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 

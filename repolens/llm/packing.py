@@ -82,7 +82,7 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = (512, 1024, 2
         F.col("doc_id").cast("long"), F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens"),
         F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(shards)).alias("shard"))
 
-    def place(key, docs: pd.DataFrame) -> pd.DataFrame:
+    def place(key, docs):
         # dropped here, as a filter on the column would have Spark count the tokens of every text twice
         docs = docs[docs["n_tokens"] > 0].sort_values(["n_tokens", "doc_id"], ascending=[False, True])
         n = docs["n_tokens"].to_numpy()

@@ -30,6 +30,15 @@ def test_near_copies_match_brute_force(spark):
     assert jaccard.near_duplicates(docs.filter("false")).collect() == []
 
 
+def test_near_copies_keep_one_result_per_repeated_row(spark):
+    near, other = made_up_texts()[:2], made_up_texts()[3]
+    rows = [(1, near[0]), (1, near[0]), (2, near[1]), (3, other), (3, other), (None, other), (None, None)]
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert sorted((r["doc_id"], r["class_id"]) for r in got if r["doc_id"]) == [(1, 1), (1, 1), (2, 1), (3, 3), (3, 3)]
+    assert {r["n_links"] for r in got if r["doc_id"] in (1, 2)} == {2}
+
+
 def test_packing_places_every_token_once(spark):
     sizes = [0, 1, 511, 512, 513, 9000, 17000, 3, 3, None] + [random.Random(i).randrange(1, 3000) for i in range(200)]
     table = spark.createDataFrame(list(enumerate(sizes)), "doc_id long, n_tokens long")
