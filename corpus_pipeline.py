@@ -29,9 +29,22 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each class of near copies."""
-    others = jaccard.near_duplicates(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, that of the smallest id, of each class of near copies.
+
+    Every row gets a key of its own first, so ids may repeat or be null.  Texts
+    without words are in no class; they are copies where id and text are equal.
+    """
+    folder = run_dir(spark, "keyed")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("doc")).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    classes = jaccard.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text")) \
+        .withColumnRenamed("doc_id", "key")
+    alone = F.when(F.col("n_links") == 0, F.struct("id", "digest"))
+    kept = keyed.select("key", F.col("doc.doc_id").alias("id"), F.sha2("doc.text", 256).alias("digest")) \
+        .join(classes, "key") \
+        .groupBy(F.when(F.col("n_links") > 0, F.col("class_id")).alias("class_id"), alone.alias("alone")) \
+        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")).select("first.key")
+    return keyed.join(kept, "key", "left_semi").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
