@@ -82,33 +82,35 @@ def silhouette_estimate(points: DataFrame, id_col: str, label_col: str, cols: Se
 
 
 def silhouette_many(points: DataFrame, id_col: str, label_cols: Sequence[str], cols: Sequence[str],
-                    sample_size: int = 110_000, seed: int = 42, block_size: int = 2048) -> DataFrame:
-    """Mean silhouette of several labellings of the same points from one distance pass.
+                    block_size: int = 2048) -> DataFrame:
+    """Exact mean silhouette of several labellings of the same points from one distance pass.
 
     ``points`` holds the features and one label column per labelling.  Each
     block pair computes its distance matrix once and derives the
     per-cluster sums of every labelling from it, so scoring many candidate
-    models costs about as much as scoring one.  Output ``labelling, n,
-    silhouette`` (null under two clusters).  Sampling as in
-    :func:`silhouette_estimate`.
+    models costs about as much as scoring one.  Rows of equal features and
+    labels have equal scores, so they meet the others as one weighted point.
+    Output ``labelling, n, silhouette`` (null under two clusters).
     """
-    from repolens.operators.pairwise import block_pairs, distances
-
     spark = points.sparkSession
     cols, labs = list(cols), list(label_cols)
-    pts = points.select(id_col, *[F.col(c).cast("long").alias(c) for c in labs], *cols)
-    st = pts.agg(F.count(F.lit(1)).alias("n"), *[F.count_distinct(c).alias(c) for c in labs]).first()
-    n = int(st["n"])
-    scored = [c for c in labs if st[c] >= 2]
-    rows = [(c, n, None) for c in labs if c not in scored]
-    if n == 0 or not scored:
-        return spark.createDataFrame(rows, "labelling string, n bigint, silhouette double")
-    queries = pts
-    n_q = n
-    if n > sample_size:
-        h = F.abs(F.xxhash64(F.lit(seed), F.col(id_col))) % F.lit(1_000_000_007)
-        queries = pts.filter(h < F.lit(int(sample_size / n * 1_000_000_007)))
-        n_q = queries.count()
+    pts = points.select(id_col, *[F.col(c).cast("long").alias(c) for c in labs], *cols) \
+        .groupBy(*labs, *cols).agg(F.min(id_col).alias(id_col), F.count(F.lit(1)).alias("_weight")).persist()
+    try:
+        st = pts.agg(F.count(F.lit(1)).alias("_points"), F.coalesce(F.sum("_weight"), F.lit(0)).alias("_rows"),
+                     *[F.count_distinct(c).alias(c) for c in labs]).first()
+        n = int(st["_rows"])
+        scored = [c for c in labs if st[c] >= 2]
+        means = _mean_silhouettes(pts, st["_points"], id_col, scored, cols, block_size) if scored else {}
+    finally:
+        pts.unpersist()
+    return spark.createDataFrame([(c, n, means.get(c)) for c in labs], "labelling string, n bigint, silhouette double")
+
+
+def _mean_silhouettes(pts: DataFrame, n_points: int, id_col: str, scored: list[str], cols: list[str],
+                      block_size: int) -> dict[str, float]:
+    """Mean silhouette by label column, over points that stand for ``_weight`` rows each."""
+    from repolens.operators.pairwise import block_pairs, distances
 
     def fn(qp, rp):
         import pandas as pd
@@ -119,31 +121,32 @@ def silhouette_many(points: DataFrame, id_col: str, label_cols: Sequence[str], c
         if qp.empty or rp.empty:
             return empty
         d = distances(qp[cols].to_numpy(float), rp[cols].to_numpy(float))
+        weight = rp["_weight"].to_numpy()
         out = [empty]
         for j, lc in enumerate(scored):
             labels = rp[lc].to_numpy()
             for lab in np.unique(labels):
                 mask = labels == lab
                 out.append(pd.DataFrame({"cand": np.int32(j), "id": qp[id_col].to_numpy(), "label": np.int64(lab),
-                                         "dsum": d[:, mask].sum(1), "cnt": np.int64(mask.sum())}))
+                                         "dsum": d[:, mask] @ weight[mask].astype(float),
+                                         "cnt": np.int64(weight[mask].sum())}))
         return pd.concat(out, ignore_index=True)
 
-    sums = block_pairs(queries.select(id_col, *scored, *cols), pts.select(id_col, *scored, *cols), id_col, n_q, n,
-                       fn, "cand int, id long, label long, dsum double, cnt long", block_size) \
+    sums = block_pairs(pts.select(id_col, *cols), pts.select(id_col, "_weight", *scored, *cols), id_col, n_points,
+                       n_points, fn, "cand int, id long, label long, dsum double, cnt long", block_size) \
         .groupBy("cand", "id", "label").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
-    own = pts.select(F.col(id_col).alias("id"), F.inline(F.array(*[
+    own = pts.select(F.col(id_col).alias("id"), "_weight", F.inline(F.array(*[
         F.struct(F.lit(j).alias("cand"), F.col(c).alias("own")) for j, c in enumerate(scored)])))
     j = sums.join(own, ["cand", "id"])
-    per_point = j.groupBy("cand", "id").agg(
+    per_point = j.groupBy("cand", "id", "_weight").agg(
         F.max(F.when(F.col("label") == F.col("own"), F.col("dsum"))).alias("own_sum"),
         F.max(F.when(F.col("label") == F.col("own"), F.col("cnt"))).alias("own_cnt"),
         F.min(F.when(F.col("label") != F.col("own"), F.col("dsum") / F.col("cnt"))).alias("b"))
     a = F.try_divide(F.col("own_sum"), (F.col("own_cnt") - 1).cast("double"))
     sv = F.when(F.col("own_cnt") <= 1, F.lit(0.0)).otherwise(
         F.coalesce(F.try_divide(F.col("b") - a, F.greatest(a, F.col("b"))), F.lit(0.0)))
-    means = {r["cand"]: r["s"] for r in per_point.groupBy("cand").agg(F.avg(sv).alias("s")).collect()}
-    rows += [(c, n, means.get(jx)) for jx, c in enumerate(scored)]
-    return spark.createDataFrame(rows, "labelling string, n bigint, silhouette double")
+    mean = F.sum(sv * F.col("_weight")) / F.sum("_weight")
+    return {scored[r["cand"]]: r["s"] for r in per_point.groupBy("cand").agg(mean.alias("s")).collect()}
 
 
 def fit_centroids(points: DataFrame, label_col: str, cols: Sequence[str]) -> dict:

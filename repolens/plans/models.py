@@ -178,7 +178,7 @@ def score_labels(df: DataFrame, labels: DataFrame) -> dict:
         n_clusters = metrics.cluster_count(joined).first()["n_clusters"]
         if n_clusters <= 1:
             return {"silhouette": None, "davies_bouldin": None, "n_clusters": int(n_clusters)}
-        s = metrics.silhouette_estimate(joined, ID, "cluster", FEATURES).first()["silhouette"]
+        s = metrics.silhouette_many(joined, ID, ["cluster"], FEATURES).first()["silhouette"]
         db = metrics.davies_bouldin(joined, "cluster", FEATURES).first()["davies_bouldin"]
         return {"silhouette": s, "davies_bouldin": db, "n_clusters": int(n_clusters)}
     finally:
@@ -258,7 +258,7 @@ def _fold_silhouette(df: DataFrame, labels: DataFrame) -> float:
     try:
         if joined.agg(F.count_distinct("cluster")).first()[0] < 2:
             return -1.0
-        return float(metrics.silhouette_estimate(joined, ID, "cluster", FEATURES).first()["silhouette"])
+        return float(metrics.silhouette_many(joined, ID, ["cluster"], FEATURES).first()["silhouette"])
     finally:
         joined.unpersist()
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from repolens.operators import clustering, metrics
 from repolens.operators.pairwise import within
+from repolens.plans import models
 
 NINE = [(0, 0), (0, 1), (1, 0), (10, 10), (10, 11), (11, 10), (20, 0), (20, 1), (21, 0)]
 
@@ -209,6 +210,22 @@ def test_silhouette_many_equals_one_at_a_time(spark):
     assert many["l2"] is None
 
 
+def test_scores_of_large_tables_count_every_row(spark):
+    """120,000 rows on eleven places: the score equals the one worked out from every row."""
+    ids = np.arange(120_000)
+    x, lab = ids * ids % 11, (ids % 13 < 4).astype(int)
+    df = spark.range(len(ids)).select(
+        F.col("id").alias(models.ID), *[(F.col("id") * F.col("id") % 11 if i == 0 else F.lit(0)).cast("double").alias(c)
+                                        for i, c in enumerate(models.FEATURES)])
+    labels = df.select(models.ID, (F.col(models.ID) % 13 < 4).cast("int").alias("cluster"))
+    total = {(p, c): np.abs(x[lab == c] - p).sum() for p in np.unique(x) for c in (0, 1)}
+    size = np.bincount(lab)
+    a = np.array([total[p, c] / (size[c] - 1) for p, c in zip(x, lab)])
+    b = np.array([total[p, 1 - c] / size[1 - c] for p, c in zip(x, lab)])
+    got = models.score_labels(df, labels)
+    assert got["silhouette"] == pytest.approx(float(np.mean((b - a) / np.maximum(a, b))), abs=1e-9)
+
+
 def test_pairs_exactly_at_eps_are_neighbours():
     rng = np.random.default_rng(3)
     a = rng.integers(0, 64, (400, 5)) / 64.0
