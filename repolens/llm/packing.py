@@ -1,13 +1,13 @@
-"""Best-fit packing of documents into training sequences of several permitted lengths.
+"""Packing of documents into training sequences of several permitted lengths.
 
-Pieces are placed longest first into the open sequence with the least room
-that still holds them.  When none does, a new sequence is opened at the length
-with the least cost for the tokens still waiting, and at the end each
-sequence shrinks to the smallest length that holds its contents.
+Each sequence takes the longest waiting piece, then whichever piece leaves the
+least room, until none fits.  This is tried at every permitted length that
+could be the best, and the one with the least cost for each token it holds is kept.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,43 +26,59 @@ def sequence_cost(length: int, attention: float = 1 / 16384) -> float:
     return length * (1 + length * attention)
 
 
+def fill(room: int, left: dict[int, int], waiting: int) -> list[tuple[int, int]]:
+    """Sizes and numbers of the pieces that fill ``room``, longest first.
+
+    ``left`` counts the pieces of each size; ``waiting`` has a bit set for each size left.
+    """
+    taken = []
+    while waiting := waiting & ((2 << room) - 1):
+        size = waiting.bit_length() - 1
+        n = min(left[size], room // size)
+        taken.append((size, n))
+        room -= n * size
+        waiting ^= 1 << size
+    return taken
+
+
 def pack(sizes: Sequence[int], capacities: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequence number and position of each size, and each sequence's final capacity.
+    """Sequence number and position of each size, and each sequence's capacity.
 
-    No size may exceed the largest capacity.  Room left is looked up in one
-    bit set, so placing a piece does not search the open sequences.
+    Sizes are positive and none exceeds the largest capacity.
     """
     capacities = sorted(capacities)
     sizes = np.asarray(sizes, dtype=np.int64)
+    order = np.argsort(sizes, kind="stable")
+    distinct, first, counts = (a.tolist() for a in np.unique(sizes[order], return_index=True, return_counts=True))
+    left, after = dict(zip(distinct, counts)), dict(zip(distinct, first))
+    waiting = sum(1 << size for size in distinct)
+    runs: list[tuple[int, int, int, int, int]] = []  # first place in order, number, size, sequence, position
+    final: list[int] = []
+    while waiting:
+        least, chosen, length = float("inf"), [], 0
+        for c in capacities[bisect_left(capacities, waiting.bit_length() - 1):]:
+            if sequence_cost(c) / c >= least:  # even a full sequence would cost more, and so would longer ones
+                break
+            taken = fill(c, left, waiting)
+            used = sum(size * n for size, n in taken)
+            needed = capacities[bisect_left(capacities, used)]
+            if sequence_cost(needed) / used < least:
+                least, chosen, length = sequence_cost(needed) / used, taken, needed
+        position = 0
+        for size, n in chosen:
+            runs.append((after[size], n, size, len(final), position))
+            position += size * n
+            after[size] += n
+            left[size] -= n
+            if not left[size]:
+                waiting ^= 1 << size
+        final.append(length)
     owner, position = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    used: list[int] = []
-    opened: list[int] = []
-    by_room: dict[int, list[int]] = {}
-    rooms, waiting = 0, int(sizes.sum())
-    for i in np.argsort(-sizes, kind="stable").tolist():
-        size = int(sizes[i])
-        fitting = rooms >> size
-        if fitting:
-            room = size + (fitting & -fitting).bit_length() - 1
-            at = by_room[room].pop()
-            if not by_room[room]:
-                rooms ^= 1 << room
-        else:
-            room = min((c for c in capacities if c >= size), key=lambda c: (sequence_cost(c) / min(c, waiting), c))
-            at = len(used)
-            used.append(0)
-            opened.append(room)
-        owner[i], position[i] = at, used[at]
-        used[at] += size
-        waiting -= size
-        room -= size
-        if room:
-            if not by_room.get(room):
-                by_room[room] = []
-                rooms |= 1 << room
-            by_room[room].append(at)
-    final = np.asarray(capacities)[np.searchsorted(capacities, used)] if used else np.zeros(0, np.int64)
-    return owner, position, final
+    start, number, size, sequence, offset = np.array(runs, np.int64).reshape(-1, 5).T
+    nth = np.arange(len(sizes)) - np.repeat(np.cumsum(number) - number, number)
+    rows = order[np.repeat(start, number) + nth]
+    owner[rows], position[rows] = np.repeat(sequence, number), np.repeat(offset, number) + nth * np.repeat(size, number)
+    return owner, position, np.array(final, np.int64)
 
 
 def pack_documents(lengths: DataFrame, capacities: Sequence[int] = (512, 1024, 2048, 4096, 8192),

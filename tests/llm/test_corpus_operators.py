@@ -58,6 +58,16 @@ def test_packing_places_every_token_once(spark):
         assert at <= capacity == min(c for c in (512, 1024, 2048, 4096, 8192) if c >= at)
 
 
+def test_packing_opens_longer_sequences_where_they_fill_better():
+    rng = random.Random(5)
+    sizes = np.array([rng.randrange(550, 751) for _ in range(2000)])
+    owner, _, final = packing.pack(sizes, (512, 1024, 2048, 4096, 8192))
+    assert (np.bincount(owner, weights=sizes) <= final).all()
+    assert sum(map(packing.sequence_cost, final.tolist())) < 1.2 * sizes.sum()
+    assert final.sum() < 1.06 * sizes.sum()
+    assert [len(a) for a in packing.pack([], (512, 1024))] == [0, 0, 0]
+
+
 def test_fingerprints_meet_the_next_text_by_descending_id(spark):
     texts = {5: "The quick fox is in the old barn", 9: "The quick fox is in the old barn", 2: None, 30: "é🙂x", -4: "a b"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
