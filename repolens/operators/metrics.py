@@ -149,40 +149,40 @@ def _mean_silhouettes(pts: DataFrame, n_points: int, id_col: str, scored: list[s
     return {scored[r["cand"]]: r["s"] for r in per_point.groupBy("cand").agg(mean.alias("s")).collect()}
 
 
-def fit_centroids(points: DataFrame, label_col: str, cols: Sequence[str]) -> dict:
-    rows = points.groupBy(label_col).agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).collect()
-    return {r[label_col]: (r["_n"], np.array([r[c] for c in cols], dtype=float)) for r in rows}
-
-
-def davies_bouldin(points: DataFrame, label_col: str, cols: Sequence[str]) -> DataFrame:
+def davies_bouldin(points: DataFrame, label_col: str, cols: Sequence[str], block_size: int = 1024) -> DataFrame:
     """Davies-Bouldin index: ``n_clusters, davies_bouldin`` (null under two clusters).
 
-    Centroids are one grouped aggregate (one row per cluster); the spread of
-    each cluster is a second aggregate of distances to its centroid.  The
-    ``k x k`` ratio step runs in blocks of rows with NumPy.
+    Centroids and spreads stay in a table with a row per cluster, whose
+    blocks meet pairwise, so the number of clusters has no limit.
     """
-    spark = points.sparkSession
-    cents = fit_centroids(points, label_col, cols)
-    k = len(cents)
-    if k < 2:
-        return spark.createDataFrame([(k, None)], "n_clusters bigint, davies_bouldin double")
-    cdf = spark.createDataFrame([(lab, *[float(x) for x in v]) for lab, (_, v) in cents.items()],
-                                f"{label_col} long, " + ", ".join(f"c_{i} double" for i in range(len(cols))))
-    j = points.withColumn(label_col, F.col(label_col).cast("long")).join(cdf, label_col)
-    dist = F.sqrt(sum((F.col(c) - F.col(f"c_{i}")) ** 2 for i, c in enumerate(cols)))
-    spread = {r[label_col]: r["s"] for r in j.groupBy(label_col).agg(F.avg(dist).alias("s")).collect()}
-    labs = list(cents)
-    c = np.array([cents[lab][1] for lab in labs])
-    sp = np.array([spread[lab] for lab in labs])
-    worst = np.zeros(k)
-    for lo in range(0, k, 1024):
-        hi = min(k, lo + 1024)
-        sep = np.sqrt(np.maximum(((c[lo:hi, None, :] - c[None, :, :]) ** 2).sum(-1), 0.0))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            r = np.where(sep > 0, (sp[lo:hi, None] + sp[None, :]) / sep, 0.0)
-        r[np.arange(hi - lo), np.arange(lo, hi)] = 0.0
-        worst[lo:hi] = r.max(1)
-    return spark.createDataFrame([(k, float(worst.mean()))], "n_clusters bigint, davies_bouldin double")
+    import pandas as pd
+
+    from repolens.operators.pairwise import block_pairs
+
+    centre = [f"c_{i}" for i in range(len(cols))]
+    pts = points.select(F.col(label_col).cast("long").alias("_label"), *cols)
+    centres = pts.groupBy("_label").agg(*[F.avg(c).alias(m) for c, m in zip(cols, centre)])
+    dist = F.sqrt(sum((F.col(c) - F.col(m)) ** 2 for c, m in zip(cols, centre)))
+    # each centroid meets its rows in 64 shares, so a large cluster is spread over many tasks
+    shares = centres.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    clusters = pts.withColumn("_share", (F.monotonically_increasing_id() % 64).cast("int")) \
+        .join(shares, ["_label", "_share"]).groupBy("_label", *centre).agg(F.avg(dist).alias("spread")).persist()
+
+    def worst(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        if qp.empty or rp.empty:
+            return pd.DataFrame({"label": pd.Series(dtype="int64"), "ratio": pd.Series(dtype="float64")})
+        sep = np.sqrt(sum(np.subtract.outer(qp[m].to_numpy(), rp[m].to_numpy()) ** 2 for m in centre))
+        both = np.add.outer(qp["spread"].to_numpy(), rp["spread"].to_numpy())
+        return pd.DataFrame({"label": qp["_label"], "ratio": np.divide(both, sep, out=np.zeros_like(sep), where=sep > 0).max(1)})
+
+    try:
+        k, index = clusters.count(), None
+        if k >= 2:
+            index = block_pairs(clusters, clusters, "_label", k, k, worst, "label long, ratio double", block_size) \
+                .groupBy("label").agg(F.max("ratio").alias("ratio")).agg(F.avg("ratio")).first()[0]
+    finally:
+        clusters.unpersist()
+    return points.sparkSession.createDataFrame([(k, index)], "n_clusters bigint, davies_bouldin double")
 
 
 def cluster_profile(points: DataFrame, label_col: str, cols: Sequence[str], out_label: str = "Cluster") -> DataFrame:

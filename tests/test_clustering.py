@@ -226,6 +226,21 @@ def test_scores_of_large_tables_count_every_row(spark):
     assert got["silhouette"] == pytest.approx(float(np.mean((b - a) / np.maximum(a, b))), abs=1e-9)
 
 
+def test_davies_bouldin_keeps_its_clusters_in_spark(spark, monkeypatch):
+    x = np.random.default_rng(9).normal(size=(1800, 2))
+    lab = np.arange(len(x)) % 600
+    df = spark.createDataFrame([(int(c) - 1, float(a), float(b)) for c, (a, b) in zip(lab, x)], "cluster int, x double, y double")
+    centre = np.array([x[lab == c].mean(0) for c in range(600)])
+    spread = np.array([np.sqrt(((x[lab == c] - centre[c]) ** 2).sum(1)).mean() for c in range(600)])
+    apart = np.sqrt(((centre[:, None] - centre) ** 2).sum(-1)) + np.diag(np.full(600, np.inf))
+    collected, collect = [], type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: collected.append(collect(self)) or collected[-1])
+    got = metrics.davies_bouldin(df, "cluster", ["x", "y"], block_size=256).first()
+    assert got.n_clusters == 600
+    assert got.davies_bouldin == pytest.approx(((spread[:, None] + spread) / apart).max(1).mean(), rel=1e-9)
+    assert max(map(len, collected)) == 1
+
+
 def test_pairs_exactly_at_eps_are_neighbours():
     rng = np.random.default_rng(3)
     a = rng.integers(0, 64, (400, 5)) / 64.0
