@@ -23,9 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents more likely good than poor."""
+    """Keep documents that count as good; all of them where the labels teach nothing."""
     model = quality.fit_on_tables(docs, read_table(spark, sf_dir, "labels"))
-    return docs.filter(quality.quality(model) >= 0.5)
+    return docs.filter(quality.quality(model) >= quality.GOOD) if model.weights.any() else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

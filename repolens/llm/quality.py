@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from repolens.llm.sampling import in_fold, sample_texts
 from repolens.sources.tables import read_table
 
+GOOD = 0.7  # least score of a text that counts as good
+
 
 def _byte_classes() -> np.ndarray:
     """Class of each byte: lower, upper, digit, blank, beyond ASCII, control, then each punctuation mark."""
@@ -145,7 +147,7 @@ def fit_on_tables(documents: DataFrame, labels: DataFrame, max_documents: int =
     return fit(good["text"].tolist(), mixed["text"].tolist())
 
 
-def rated_documents(spark, base_dir: str, threshold: float = 0.7) -> DataFrame:
+def rated_documents(spark, base_dir: str, threshold: float = GOOD) -> DataFrame:
     """Rate every document, learning from three of four folds of the labels.
 
     ``doc_id, held_out, score, predicted``; ``held_out`` marks the fold kept for measuring.
