@@ -25,4 +25,4 @@ def test_quality_stage_keeps_what_counts_as_good(spark, data_dir, monkeypatch):
     monkeypatch.setattr(quality, "quality", lambda model: F.col("score"))
     for weights, kept in ((np.ones(quality.N_FEATURES), [3, 4]), (np.zeros(quality.N_FEATURES), [1, 2, 3, 4])):
         monkeypatch.setattr(quality, "fit_on_tables", lambda *_: quality.QualityModel(weights, 0.0, 0.5))
-        assert [r["doc_id"] for r in corpus_pipeline.drop_poor(spark, docs, data_dir).orderBy("doc_id").collect()] == kept
+        assert [r["doc_id"] for r in corpus_pipeline.drop_poor(spark, docs, f"{data_dir}/sf0.01").orderBy("doc_id").collect()] == kept
