@@ -17,6 +17,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -30,7 +31,11 @@ from repolens.sources.tables import read_table
 BLANK = "▁"
 START = -1
 #: Words and pair tests a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+#: Documents encoded together.
+ROWS = 1_000
+#: Parts texts that are encoded together; never a piece, as Unicode assigns it to no letter.
+GAP = "\uffff"
 
 
 @dataclass
@@ -135,49 +140,67 @@ class Apart(dict):
 
 
 class Words(dict):
-    """Ids of each word met so far, as little-endian 32-bit integers; a word starts with its blanks."""
+    """Ids of each word met so far, as little-endian 32-bit integers; a word's first blank is not part of its key."""
 
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces, self.apart, self.older = pieces, Apart(pieces), {}
-        self.letters = {pieces.text[i] for i in pieces.parts if len(pieces.text[i]) == 1}
+        letters = "".join(pieces.text[i] for i in pieces.parts if len(pieces.text[i]) == 1)
+        self.strange = re.compile(f"([^{re.escape(letters)}])")
+        self.lengths = np.array([len(t) for t in pieces.text])
         self.ends = ahocorasick.Automaton()
         for i in pieces.parts:
-            self.ends.add_word(pieces.text[i], (i, len(pieces.text[i])))
+            self.ends.add_word(pieces.text[i], i)
         self.ends.make_automaton()
 
-    def known(self, text: str) -> list[int]:
-        """Ids of a text whose letters are all pieces."""
-        size, apart = len(self.pieces.text), self.apart
-        last = [START] + [None] * len(text)
-        for end, (piece, length) in self.ends.iter(text):
-            if last[end + 1] is None and apart[last[end + 1 - length] * size + piece]:
-                last[end + 1] = piece
-        found, at = [], len(text)
-        while at:
-            found.append(last[at])
-            at -= len(self.pieces.text[last[at]])
-        return found[::-1]
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of any text; letters that are no pieces become their bytes."""
-        if self.letters.issuperset(text):
-            return self.known(text)
-        found, start = [], 0
-        for at, letter in enumerate(text):
-            if letter not in self.letters:
-                found += self.known(text[start:at]) + [self.pieces.byte_ids[b] for b in letter.encode()]
-                start = at + 1
-        return found + self.known(text[start:])
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, whose letters are pieces, one after another, and how many each has.
+
+        The texts stand in one string, with a letter between them that is no
+        piece.  ``last`` holds the last piece before each place; places at one
+        distance from their text's start are filled in together.
+        """
+        sizes = np.array([len(t) for t in texts])
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        found = np.fromiter(chain.from_iterable(self.ends.iter(GAP.join(texts))), np.int64).reshape(-1, 2)
+        ends, piece = found[:, 0] + 1, found[:, 1]
+        reach = ends - np.repeat(starts, sizes + 1)[ends - 1]
+        order = np.argsort(reach, kind="stable")
+        ends, piece = ends[order], piece[order]
+        last = np.full(starts[-1] + sizes[-1] + 1, START)
+        steps = np.flatnonzero(np.diff(reach[order], prepend=0, append=reach.max() + 1))
+        for begin, end in zip(steps, steps[1:]):
+            at, new = ends[begin:end], piece[begin:end]
+            pairs, where = np.unique(last[at - self.lengths[new]] * len(self.lengths) + new, return_inverse=True)
+            apart = np.array([self.apart[p] for p in pairs.tolist()])[where]
+            last[at[apart]] = new[apart]
+        at, text, ids, owner = starts + sizes, np.arange(len(texts)), [], []
+        while len(at):
+            ids.append(last[at])
+            owner.append(text)
+            at = at - self.lengths[ids[-1]]
+            on = at > starts[text]
+            at, text = at[on], text[on]
+        ids, owner = np.concatenate(ids[::-1]), np.concatenate(owner[::-1])
+        return ids[np.argsort(owner, kind="stable")].astype("<i4"), np.bincount(owner, minlength=len(texts))
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of words; letters that are no pieces become their bytes."""
+        new = words.difference(self)
+        if len(self) + len(new) > REMEMBERED:
+            self.older, new = dict(self), words
             self.clear()
-        ids = self.older.get(word) or array("i", self.encode(BLANK + word)).tobytes()
-        if len(word) < 100:
-            self[word] = ids
-        return ids
+        self.update((w, self.older[w]) for w in new.intersection(self.older))
+        parts = {w: self.strange.split(BLANK + w) for w in new.difference(self)}
+        texts = list({t for found in parts.values() for t in found[::2] if t})
+        coded = {"": b""}
+        if texts:
+            ids, counts = self.encode(texts)
+            ids, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
+            coded.update(zip(texts, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        for word, found in parts.items():
+            self[word] = coded[found[0]] if len(found) == 1 else b"".join(
+                array("i", [self.pieces.byte_ids[b] for b in t.encode()]).tobytes() if i % 2 else coded[t] for i, t in enumerate(found))
 
 
 @lru_cache(maxsize=1)
@@ -214,9 +237,10 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = remembered_words(packed)
-        for batch in batches:
-            coded = [b"".join(map(words.__getitem__, split_words(text))) + end if text else end
-                     for text in batch["text"].to_pylist()]
+        for batch in (batch.slice(at, ROWS) for batch in batches for at in range(0, len(batch), ROWS)):
+            split = [split_words(text) if text else [] for text in batch["text"].to_pylist()]
+            words.learn(set(chain.from_iterable(split)))
+            coded = [b"".join(map(words.__getitem__, found)) + end for found in split]
             starts = np.cumsum([0, *(len(c) // 4 for c in coded)])
             ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
