@@ -9,6 +9,7 @@ read backwards from the end.  Time is linear in the length of a word.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import pickle
@@ -21,7 +22,6 @@ from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from repolens.sources.tables import read_table
 BLANK = "▁"
 START = -1
 #: Words and pair tests a worker remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 #: Documents encoded together.
 ROWS = 1_000
 #: Parts texts that are encoded together; never a piece, as Unicode assigns it to no letter.
@@ -250,15 +250,13 @@ def encode_texts(documents: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode_ids(ids: str, model_file: str) -> Column:
-    """Text of a column of id lists; control ids have none, and bytes that form no letter become U+FFFD."""
-    plain = read_pieces(model_file).plain
+    """Text of a column of id lists; control ids have none, and bytes that form no letter become U+FFFD.
 
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda found: b"".join(map(plain.__getitem__, found.tolist())).decode("utf-8", "replace")
-                         .replace(BLANK, " ")[1:], na_action="ignore")
-
-    return decode(ids)
+    Bytes are joined as the characters U+0000 to U+00FF.
+    """
+    plain = F.from_json(F.lit(json.dumps([p.decode("latin-1") for p in read_pieces(model_file).plain])), "array<string>")
+    joined = F.encode(F.array_join(F.transform(ids, lambda i: F.get(plain, i)), ""), "ISO-8859-1")
+    return F.substr(F.replace(F.make_valid_utf8(joined.cast("string")), F.lit(BLANK), F.lit(" ")), F.lit(2))
 
 
 def piece_coded_documents(spark, base_dir: str, model_file: str | None = None) -> DataFrame:
