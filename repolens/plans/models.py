@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.operators import clustering, metrics, transforms
+from repolens.operators.neighbours import index_points
 from repolens.operators.ranking import global_position
 from repolens.roles import CLUSTER_FLAGS, CLUSTER_NUMERIC, FEATURES
 from repolens.session import shared_dir
@@ -283,7 +284,7 @@ def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict], scorer=None)
     try:
         labelings = []
         if algorithm == "dbscan":
-            pts = clustering.prepare_points(df, ID, FEATURES)
+            pts = index_points(df, ID, FEATURES)
             counts = {}
             for p in grid:
                 if p["eps"] not in counts:
@@ -310,6 +311,13 @@ def fold_scores(fold: DataFrame, algorithm: str, grid: list[dict], scorer=None)
         df.unpersist()
 
 
+def contiguous_fold(position: Column, n: int, folds: int) -> Column:
+    """Fold of a 0-based position; the first ``n % folds`` folds have one row more than the others."""
+    size, longer = divmod(n, folds)
+    edge = longer * (size + 1)
+    return F.when(position < edge, F.floor(position / (size + 1))).otherwise(F.floor((position - edge) / max(size, 1)) + longer).cast("int")
+
+
 def grid_search(spark: SparkSession, base_dir: str, algorithms=("kmeans", "dbscan", "agglomerative"),
                 folds: int = 3, scorer=None) -> DataFrame:
     """Mean silhouette of each candidate over contiguous folds; the best per algorithm is refitted.
@@ -322,8 +330,7 @@ def grid_search(spark: SparkSession, base_dir: str, algorithms=("kmeans", "dbsca
     base = complete_features(spark, base_dir)
     n = base.count()
     positioned = global_position(base, [ID], out="_pos")
-    size = -(-n // folds) if n else 1
-    with_fold = positioned.withColumn("_fold", (F.col("_pos") / F.lit(size)).cast("int")).drop("_pos").persist()
+    with_fold = positioned.withColumn("_fold", contiguous_fold(F.col("_pos"), n, folds)).drop("_pos").persist()
     rows = []
     try:
         for algo in algorithms:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from repolens.operators import clustering, metrics
+from repolens.operators import clustering, metrics, neighbours
 from repolens.operators.pairwise import within
 from repolens.plans import models
 
@@ -83,6 +83,41 @@ def brute_dbscan(x, eps, min_samples):
     return core, comp, near
 
 
+def check_dbscan(spark, x, eps, min_samples, block_size):
+    """Cores group as by brute force, border rows join a core within reach, the rest is noise."""
+    names = [f"x{i}" for i in range(x.shape[1])]
+    df = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], ", ".join(["id long", *[f"{n} double" for n in names]]))
+    got = {r.id: r.cluster for r in clustering.dbscan(df, "id", names, eps, min_samples, block_size).collect()}
+    assert len(got) == len(x)
+    core, comp, near = brute_dbscan(x, eps, min_samples)
+    groups = {}
+    for i in np.where(core)[0]:
+        assert got[i] >= 0 and groups.setdefault(comp[i], got[i]) == got[i]
+    assert len(set(groups.values())) == len(groups)
+    for i in np.where(~core)[0]:
+        assert got[i] in ({got[j] for j in np.where(near[i] & core)[0]} or {-1})
+
+
+def test_dbscan_pairs_exactly_at_eps_and_on_cell_edges(spark):
+    # a lattice of step eps: every row has neighbours exactly at eps, and rows lie on the edges of the index
+    lattice = np.array([(0.25 * a, 0.25 * b, c) for a in range(-6, 7) for b in range(5) for c in (0.0, 1.0)])
+    check_dbscan(spark, lattice, 0.25, 4, 8)
+    check_dbscan(spark, np.concatenate([lattice[::3], lattice[:20], -lattice[:9]]), 0.25, 3, 8)
+
+
+def test_dbscan_of_scattered_and_repeated_rows(spark):
+    rng = np.random.default_rng(8)
+    heavy = np.minimum(rng.pareto(1.0, (300, 4)) / 50, 1.0)
+    x = np.concatenate([np.column_stack([heavy, rng.integers(0, 2, (300, 3))]), np.zeros((60, 7))])
+    check_dbscan(spark, x, 0.05, 5, 16)
+
+
+def test_near_blocks_leave_out_distant_ones(spark):
+    line = spark.range(4096).select("id", F.col("id").cast("double").alias("x"))
+    points = neighbours.index_points(line, "id", ["x"], 64)
+    assert neighbours.near_blocks(points, 2.0).count() == 64 + 2 * 63
+
+
 def test_dbscan_nine_points(spark):
     df = points(spark, NINE).drop("cluster")
     labs = {r.id: r.cluster for r in clustering.dbscan(df, "id", ["x", "y"], eps=1.0, min_samples=3, block_size=4).collect()}
