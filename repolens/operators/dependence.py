@@ -1,9 +1,7 @@
 """Discrete mutual information between categorical and numeric columns.
 
-Joint counts come from one aggregate over each row's pairs of categorical and
-numeric values, marginal counts from its single values.
-The score is summed per pair with the exact formula, so a pair whose joint
-counts equal a marginal contributes ``ln 1 = 0`` exactly.
+``I(x, y) = H(x) + H(y) - H(x, y)``: each entropy is a sum over the counts of
+one grouping, so no table is joined and a frequent value costs one row.
 """
 
 from __future__ import annotations
@@ -19,26 +17,27 @@ def mutual_information(df: DataFrame, categorical: Sequence[str], numeric: Seque
     """MI in nats for every ``categorical x numeric`` pair, keeping ``mi > min_mi``.
 
     Every distinct raw value is a category and null is a category too.
-    Output ``categorical, numeric, mi``.  Only the joint counts expand a
-    row to every pair of columns; the marginals expand it to one entry a column.
+    Output ``categorical, numeric, mi``.  A pair with a constant column gives
+    exactly 0; ``min_mi`` lies well above the rounding of the others.
     """
-    cats = F.array(*[F.struct(F.lit(c).alias("cat"), F.col(f"`{c}`").cast("string").alias("x"))
-                     for c in categorical])
-    nums = F.array(*[F.struct(F.lit(c).alias("num"), F.col(f"`{c}`").cast("string").alias("y"))
-                     for c in numeric])
-    joint = df.select(F.inline(cats), nums.alias("nums")).select("cat", "x", F.inline("nums")) \
-        .groupBy("cat", "num", "x", "y").agg(F.count(F.lit(1)).alias("nxy"))
-    nx = df.select(F.inline(cats)).groupBy("cat", "x").agg(F.count(F.lit(1)).alias("nx"))
-    ny = df.select(F.inline(nums)).groupBy("num", "y").agg(F.count(F.lit(1)).alias("ny"))
-    total = df.count()
-    if total == 0:
+    cats = F.array(*[F.struct(F.lit(c).alias("cat"), F.col(f"`{c}`").cast("string").alias("x")) for c in categorical])
+    nums = F.array(*[F.struct(F.lit(c).alias("num"), F.col(f"`{c}`").cast("string").alias("y")) for c in numeric])
+
+    def spread(rows: DataFrame, *names: str) -> DataFrame:
+        """``sum n ln n`` and the number of categories of each column or pair, from the counts of its values."""
+        values = {"cat": "x", "num": "y"}
+        counts = rows.groupBy(*names, *[values[n] for n in names]).agg(F.count("*").cast("double").alias("n"))
+        return counts.groupBy(*names).agg(F.sum(F.col("n") * F.log("n")).alias("s"), F.count("*").alias("k"), F.sum("n").alias("total"))
+
+    # at most one row a column: read as literals
+    x, y = spread(df.select(F.inline(cats)), "cat").collect(), spread(df.select(F.inline(nums)), "num").collect()
+    if not x or not y:
         return df.sparkSession.createDataFrame([], "categorical string, numeric string, mi double")
-    j = joint.join(nx.withColumnRenamed("x", "x_"), (joint["cat"] == nx["cat"]) & joint["x"].eqNullSafe(F.col("x_"))) \
-        .drop(nx["cat"]).drop("x_")
-    j = j.join(ny.withColumnRenamed("y", "y_"), (j["num"] == ny["num"]) & j["y"].eqNullSafe(F.col("y_"))) \
-        .drop(ny["num"]).drop("y_")
-    nxy, n = F.col("nxy").cast("double"), F.lit(float(total))
-    term = (nxy / n) * F.log((n * nxy) / (F.col("nx").cast("double") * F.col("ny").cast("double")))
-    mi = j.groupBy(F.col("cat").alias("categorical"), F.col("num").alias("numeric")).agg(F.sum(term).alias("mi"))
-    mi = mi.withColumn("mi", F.greatest(F.col("mi"), F.lit(0.0)))
-    return mi.filter(F.col("mi") > min_mi)
+    sides = {name: F.create_map(*[F.lit(v) for r in rows for v in (r[0], r["s"])]) for name, rows in (("cat", x), ("num", y))}
+    single = [r[0] for r in (*x, *y) if r["k"] == 1]
+    n = float(x[0]["total"])
+    joint = spread(df.select(F.inline(cats), nums.alias("nums")).select("cat", "x", F.inline("nums")), "cat", "num")
+    mi = F.log(F.lit(n)) + (F.col("s") - sides["cat"][F.col("cat")] - sides["num"][F.col("num")]) / n
+    return joint.filter(~F.col("cat").isin(single) & ~F.col("num").isin(single)) \
+        .select(F.col("cat").alias("categorical"), F.col("num").alias("numeric"), mi.alias("mi")) \
+        .filter(F.col("mi") > min_mi)

@@ -1,85 +1,129 @@
 """Column statistics: exact and approximate quantiles, fences, summaries.
 
 Quantiles are exact by default and interpolate linearly at position
-``(n - 1) p`` of the sorted non-null values.  They are selected by rank from
-range-partitioned value counts, so no task holds the distinct values of a
-column.  ``approx=True`` uses ``percentile_approx``, a bounded sketch.
+``(n - 1) p`` of the sorted non-null values.  A bounded sketch encloses each of
+them, and only the values in between are counted and ranked.  ``approx=True``
+stops at the sketch.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolens.session import shared_dir
-
 QUARTILES = (0.25, 0.5, 0.75)
+#: A sketch misses a rank by at most one part in this many.
+ACCURACY = 10_000
+
+
+@dataclass
+class Bracket:
+    """Two values with the ranks ``rank`` and ``after`` (the next one) of a column between them; NaN is the largest value."""
+
+    column: str
+    rank: int
+    after: int
+    low: float = -math.inf
+    high: float = math.nan
+
+    def inside(self) -> Column:
+        """Values strictly between the ends."""
+        x = F.col(self.column).cast("double")
+        return F.when((x > self.low) & (x < self.high), x)
+
+    def shares(self, first: int, n: int) -> list[float]:
+        """Shares of ``n`` values, of which ``first`` lie before, that surely enclose the ranks in a sketch."""
+        wide = 3 / ACCURACY + 2 / n
+        middle = (self.rank - first) / n
+        return [min(max(middle + d, 0.0), 1.0) for d in (-wide, wide)]
 
 
-def quantiles_by_rank(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES,
-                      partitions: int | None = None) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles without holding a column's distinct values in one task.
+def narrow(df: DataFrame, brackets: Sequence[Bracket], most: int = 50_000) -> None:
+    """Tighten brackets by one sketch a pass until at most ``most`` values lie strictly inside each.
 
-    Values are reduced to counts per ``(variable, value)`` (partially
-    aggregated), range-partitioned on ``(variable, value)`` and numbered
-    with a running sum inside each partition; the totals of each partition
-    (one number per partition and variable) give every partition its offset.
-    The two ranks around ``(n - 1) p`` are then picked out by a filter, so
-    at most ``2 * len(cols) * len(probs)`` rows reach the driver.
+    A pass cuts the values inside to less than a thousandth, whatever the table's size.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    vals = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("x"))
-                                        for c in cols]))).filter(F.col("x").isNotNull())
-    counts = vals.groupBy("variable", "x").agg(F.count(F.lit(1)).alias("c"))
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, "variable", "x").withColumn("pid", F.spark_partition_id())
-    w = Window.partitionBy("pid", "variable").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("local", F.coalesce(F.sum("c").over(w), F.lit(0))).checkpoint()
-    totals = local.groupBy("pid", "variable").agg(F.sum("c").alias("t")).collect()
-    offsets, n = {}, {}
-    for r in sorted(totals, key=lambda r: (r["variable"], r["pid"])):
-        offsets[(r["pid"], r["variable"])] = n.get(r["variable"], 0)
-        n[r["variable"]] = n.get(r["variable"], 0) + r["t"]
-    off_df = spark.createDataFrame([(p, v, o) for (p, v), o in offsets.items()] or [(0, "", 0)],
-                                   "pid int, variable string, off bigint")
-    placed = local.join(F.broadcast(off_df), ["pid", "variable"]).withColumn("before", F.col("local") + F.col("off"))
-    wanted = {}
-    for c in cols:
-        if not n.get(c):
-            continue
-        for p in probs:
-            h = (n[c] - 1) * p
-            lo = int(math.floor(h))
-            wanted.setdefault(c, set()).update({lo, min(lo + 1, n[c] - 1)})
-    cond = F.lit(False)
-    for c, ranks in wanted.items():
-        for r in ranks:
-            cond = cond | ((F.col("variable") == c) & (F.col("before") <= r) & (F.col("before") + F.col("c") > r))
-    picked = placed.filter(cond).select("variable", "x", "before", "c").collect()
+    left = list(brackets)
+    while left:
+        aggs = []
+        for i, b in enumerate(left):
+            aggs += [F.count_if(F.col(b.column).cast("double") <= b.low).alias(f"first_{i}"), F.count(b.inside()).alias(f"n_{i}")]
+        sizes = df.agg(*aggs).first()
+        sized = [(b, sizes[f"first_{i}"], sizes[f"n_{i}"]) for i, b in enumerate(left) if sizes[f"n_{i}"] > most]
+        if not sized:
+            return
+        row = df.agg(*[F.percentile_approx(b.inside(), b.shares(first, n), ACCURACY).alias(f"q_{i}") for i, (b, first, n) in enumerate(sized)]).first()
+        for i, (b, first, n) in enumerate(sized):
+            low, high = row[f"q_{i}"]
+            b.low, b.high = (low if b.rank > first else b.low), (high if b.after < first + n else b.high)
+        left = [b for b, _, _ in sized]
+
+
+def quantiles_by_rank(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles from a sketch and a count of the few values near each.
+
+    The sketch gives two values that enclose the ranks around ``(n - 1) p``.
+    The next scan counts what lies before them and each distinct value from one
+    to the other, and the ranks are read off.  No plan sorts a column or moves
+    its distinct values.
+    """
+    wide = [min(max(p + d, 0.0), 1.0) for p in probs for d in (-4 / ACCURACY, 4 / ACCURACY)]
+    row = df.agg(*[f.alias(f"{name}_{i}") for i, c in enumerate(cols) for name, f in (
+        ("n", F.count(c)), ("q", F.percentile_approx(F.col(c).cast("double"), wide, ACCURACY)))]).first()
+    counts = {c: row[f"n_{i}"] for i, c in enumerate(cols)}
+    brackets = {}
+    for i, c in enumerate(cols):
+        for j, p in enumerate(probs):
+            if counts[c]:
+                rank = math.floor((counts[c] - 1) * p)
+                b = brackets[c, j] = Bracket(c, rank, min(rank + 1, counts[c] - 1))
+                if counts[c] > ACCURACY:
+                    b.low, b.high = row[f"q_{i}"][2 * j:2 * j + 2]
+    if max(counts.values(), default=0) > 50_000 * ACCURACY / 8:
+        narrow(df, list(brackets.values()))
+    found = read_ranks(df, brackets)
     out = {}
     for c in cols:
-        if not n.get(c):
-            out[c] = [None] * len(probs)
-            continue
-        rows = [r for r in picked if r["variable"] == c]
-
-        def at(rank):
-            return next(r["x"] for r in rows if r["before"] <= rank < r["before"] + r["c"])
-
-        res = []
-        for p in probs:
-            h = (n[c] - 1) * p
-            lo = int(math.floor(h))
-            a, b = at(lo), at(min(lo + 1, n[c] - 1))
-            res.append(a + (h - lo) * (b - a))
-        out[c] = res
+        out[c] = []
+        for j, p in enumerate(probs):
+            low, high = found.get((c, j), (None, None))
+            part = (counts[c] - 1) * p % 1
+            out[c].append(low if low == high or not part else low + part * (high - low))
     return out
 
 
+def read_ranks(df: DataFrame, brackets: dict[tuple, Bracket]) -> dict[tuple, tuple[float, float]]:
+    """The values of the two ranks of each bracket; one that misses them is opened wide and narrowed again."""
+    found, keys = {}, list(brackets)
+    while keys:
+        ends = list(dict.fromkeys((brackets[k].column, brackets[k].low, brackets[k].high) for k in keys))
+        x = {c: F.col(c).cast("double") for c, _, _ in ends}
+        cut = [i for i, (_, low, _) in enumerate(ends) if low != -math.inf]
+        before = df.agg(*[F.count_if(x[ends[i][0]] < ends[i][1]).alias(str(i)) for i in cut]).first().asDict() if cut else {}
+        near = [F.when((x[c] >= low) & (x[c] <= high), F.struct(F.lit(i).alias("of"), x[c].alias("x"))) for i, (c, low, high) in enumerate(ends)]
+        rows = df.select(F.explode(F.array_compact(F.array(*near))).alias("v")).groupBy("v.of", "v.x").agg(F.count("*").alias("n")).toPandas()
+        parts = {of: part.sort_values("x") for of, part in rows.groupby("of")}
+        missed = []
+        for k in keys:
+            b, i = brackets[k], ends.index((brackets[k].column, brackets[k].low, brackets[k].high))
+            part, first = parts.get(i, rows[:0]), before.get(str(i), 0)
+            at = np.searchsorted(first + part["n"].cumsum().to_numpy(), [b.rank, b.after], side="right")
+            if b.rank >= first and at[1] < len(part):
+                found[k] = tuple(part["x"].to_numpy()[at].tolist())
+            else:
+                b.low, b.high = -math.inf, math.nan
+                missed.append(k)
+        if missed:
+            narrow(df, [brackets[k] for k in missed])
+        keys = missed
+    return found
+
+
 def long_from_row(row_df: DataFrame, structs: list[Column]) -> DataFrame:
     """Turn a one-row aggregate into a long table with ``inline``."""
     return row_df.select(F.inline(F.array(*structs)))

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,7 +245,7 @@ def test_rank_selected_quantiles_equal_the_percentile_aggregate(spark, data_dir)
 
     df = spark.read.parquet(os.path.join(data_dir, "sf0.01", "repo_flat.parquet"))
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0)
-    by_rank = stats.quantiles_by_rank(df, NUMERIC, probs, partitions=5)
+    by_rank = stats.quantiles_by_rank(df, NUMERIC, probs)
     whole = df.agg(*[F.percentile(c, F.array(*map(F.lit, probs))).alias(c) for c in NUMERIC]).first()
     for c in NUMERIC:
         assert by_rank[c] == pytest.approx(whole[c], abs=1e-9)
@@ -253,6 +254,25 @@ def test_rank_selected_quantiles_equal_the_percentile_aggregate(spark, data_dir)
     assert stats.quantiles_by_rank(small.filter("x > 1000"), ["x"])["x"] == [None, None, None]
 
 
+def test_quantiles_from_narrow_brackets(spark, monkeypatch):
+    """A coarse sketch and a low limit force several passes; ties, infinities and NaN lie at the ranks."""
+    monkeypatch.setattr(stats, "ACCURACY", 50)
+    rows = [(float(i % 700) ** 3, 0.0 if i % 3 else float(i), [math.nan, math.inf, -math.inf, 1.0][i % 4], None if i % 2 else -i / 7) for i in range(5000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(5)
+    probs = (0.0, 0.01, 0.3, 0.5, 2 / 3, 0.9, 1.0)
+    for name, values in zip("abd", zip(*[(r[0], r[1], r[3]) for r in rows])):
+        want = np.quantile([v for v in values if v is not None], probs)
+        assert stats.quantiles_by_rank(df, [name], probs)[name] == pytest.approx(want.tolist())
+        brackets = {p: stats.Bracket(name, r, r + 1) for p, r in ((0, 0), (1, 1200), (2, 2400))}
+        stats.narrow(df, list(brackets.values()), most=20)
+        ordered = sorted(v for v in values if v is not None)
+        assert stats.read_ranks(df, brackets) == {p: (ordered[b.rank], ordered[b.after]) for p, b in brackets.items()}
+    ends = stats.quantiles_by_rank(df, ["c"], (0.0, 1.0))["c"]
+    assert ends[0] == -math.inf and math.isnan(ends[1])
+    astray = {0: stats.Bracket("a", 10, 11, 5.0e6, 6.0e6)}
+    assert stats.read_ranks(df, astray) == {0: (1.0, 1.0)}
+
+
 def test_late_events_and_repository_aliases(spark):
     import datetime as dt
 
