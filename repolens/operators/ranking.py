@@ -38,3 +38,23 @@ def global_position(df: DataFrame, order: Sequence[str], out: str = "position",
     off = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset bigint")
     return local.join(F.broadcast(off), "_pid").withColumn(out, F.col("_local") + F.col("_offset")) \
         .drop("_pid", "_local", "_offset")
+
+
+def mean_ranks(counts: DataFrame, group: Sequence[str], value: str, n: str = "n", out: str = "rank") -> DataFrame:
+    """Add the 1-based rank of each value in its group, equal rows sharing the mean of theirs.
+
+    ``counts`` has one row for each value of a group, ``n`` saying how many rows
+    hold it.  Values are sorted over ranges; a range starts from the rows that
+    the group has in earlier ones, so no task holds a group.
+    """
+    spark = counts.sparkSession
+    shared_dir(spark)
+    group = list(group)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_here = Window.partitionBy("_pid", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    rows = counts.repartitionByRange(parts, *group, value).withColumn("_pid", F.spark_partition_id()) \
+        .withColumn("_upto", F.sum(n).over(sorted_here)).checkpoint()
+    runs = rows.groupBy("_pid", *group).agg(F.sum(n).alias("_n")) \
+        .withColumn("_earlier", F.sum("_n").over(Window.partitionBy(*group).orderBy("_pid")) - F.col("_n")).drop("_n")
+    return rows.join(runs, ["_pid", *group]) \
+        .withColumn(out, F.col("_earlier") + F.col("_upto") - (F.col(n) - 1) / 2).drop("_pid", "_upto", "_earlier")

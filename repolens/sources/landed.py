@@ -137,3 +137,21 @@ def count_contributors(contributor_pages: DataFrame) -> DataFrame:
     run = contiguous_run(pages, ["reponame"], "page", usable, F.col("n"))
     return run.select("reponame", F.col("total").alias("contributors"), "pages_used",
                       F.col("stop_ok_empty").alias("complete"))
+
+
+def listed_contributors(contributor_pages: DataFrame) -> DataFrame:
+    """``reponame, contributions`` of each person on a complete contributor list.
+
+    Uses the pages that :func:`count_contributors` counts.  Entries of one id are
+    added up, an entry without id is a person of its own, and missing
+    contributions count as 0.
+    """
+    lists = count_contributors(contributor_pages).filter(F.col("complete") & (F.col("contributors") > 0)).select("reponame", "pages_used")
+    entries = F.from_json("body", "array<struct<id:bigint,contributions:bigint>>")
+    pages = contributor_pages.filter("status = 200").select("reponame", "page", F.struct("landed_id", entries.alias("entries")).alias("p"))
+    people = pages.groupBy("reponame", "page").agg(F.min_by("p", "p.landed_id").alias("p")) \
+        .join(lists, "reponame").filter(F.col("page").between(1, F.col("pages_used"))) \
+        .select("reponame", "page", F.posexplode("p.entries").alias("at", "one")) \
+        .select("reponame", F.col("one.id").alias("id"), F.coalesce("one.contributions", F.lit(0)).alias("contributions"),
+                F.when(F.col("one.id").isNull(), F.struct("page", "at")).alias("nameless"))
+    return people.groupBy("reponame", "id", "nameless").agg(F.sum("contributions").alias("contributions")).select("reponame", "contributions")

@@ -5,10 +5,10 @@ import os
 import pytest
 
 from oracle import compare
-from repolens.plans import archive, explore, harvest, models, timeline
+from repolens.plans import archive, effort, explore, harvest, models, timeline
 from repolens.plans.reference_sql import reference_sql
 
-MODULES = [archive, harvest, explore, timeline, models]
+MODULES = [archive, harvest, explore, timeline, models, effort]
 SQL = reference_sql()
 
 
@@ -29,7 +29,8 @@ def test_matches_reference_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ["small_teams_per_year", "harvest_new_records", "count_contributors",
                                   "enrich_contributors", "trim_sequential", "monthly_counts",
-                                  "seasonal_decompose", "parse_clean_times", "constant_columns"])
+                                  "seasonal_decompose", "parse_clean_times", "constant_columns", "core_team",
+                                  "small_team_check", "harvest_backlog", "staffing_profile", "effort_drivers"])
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     base = os.path.join(data_dir, "odd")
     if not os.path.isdir(base):
