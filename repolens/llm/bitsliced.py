@@ -18,7 +18,8 @@ from repolens.sources.tables import read_table
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
-LARGEST = 1 << 27  # quantised components saturate here, so sums stay within 64 bits
+LARGEST = 1 << 61  # quantised components saturate here, so differences stay within 64 bits
+MOST = (1 << 63) - 1  # scores saturate here
 
 
 class BitSlices:
@@ -93,6 +94,13 @@ def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
+def inner_products(rows: np.ndarray, query: np.ndarray) -> list[int]:
+    """Exact inner products, in Python integers where 64 bits may not hold them."""
+    if float(np.abs(rows).max(initial=0)) * float(np.abs(query).max(initial=0)) * len(query) >= 2.0**62:
+        rows, query = rows.astype(object), query.astype(object)
+    return [max(-MOST - 1, min(MOST, s)) for s in (rows @ query).tolist()]
+
+
 def search_cell(k: int):
     def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
@@ -106,7 +114,7 @@ def search_cell(k: int):
             for query_id, query in zip(own, asked):
                 low, high = np.searchsorted(ids, [query_id, query_id + 1])
                 top = index.top(query.tolist(), k, (1 << int(high)) - (1 << int(low)))
-                found += zip([query_id] * len(top), ids[top].tolist(), (data[top] @ query).tolist())
+                found += zip([query_id] * len(top), ids[top].tolist(), inner_products(data[top], query))
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({c: pa.array(v, pa.int64()) for c, v in zip(("query_id", "vec_id", "score"), columns)})
 
@@ -116,11 +124,15 @@ def search_cell(k: int):
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows of largest inner product for each query: ``query_id, rank, vec_id, score``.
 
+    Scores beyond a 64-bit integer count as its largest or smallest value.  An id
+    that is asked several times gets one answer, for its smallest vector.
+
     Both tables have ``vec_id`` and an integer array ``vector``.  A query never
     finds its own id; equal scores go to the smaller id; shorter vectors are
     filled up with zeros.  Queries meet the rows in cells of bounded size, and
     each cell returns at most ``k`` rows a query.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks = -(-max(1, vectors.count()) // BLOCK_ROWS)
     groups = -(-max(1, queries.count()) // QUERY_ROWS)
     number = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")

@@ -29,3 +29,12 @@ def test_few_rows_and_none(spark):
     vectors = quantise(table)
     assert [tuple(r) for r in top_inner_products(vectors, vectors.filter("vec_id = 100")).collect()] == [(100, 1, 7, -1024 * 1024)]
     assert top_inner_products(vectors.filter("false"), vectors.filter("false")).collect() == []
+
+
+def test_large_components_and_repeated_queries(spark):
+    rows = [(100, [3.0e6, 1.0]), (1, [2.0e6, 0.0]), (2, [1.9e6, 5.0e5]), (3, [1.0e14, -1.0e14]), (4, [-1.0e14, 0.0])]
+    vectors = quantise(spark.createDataFrame(rows + rows[:1], "vec_id long, embedding array<double>"))
+    found = [tuple(r)[1:] for r in top_inner_products(vectors, vectors.filter("vec_id = 100")).orderBy("rank").collect()]
+    exact = {i: 1024 * 1024 * int(3.0e6 * a + b) for i, (a, b) in rows}
+    cut = lambda s: max(-2**63, min(2**63 - 1, s))
+    assert found == [(1, 3, cut(exact[3])), (2, 1, exact[1]), (3, 2, exact[2]), (4, 4, cut(exact[4]))]
