@@ -35,13 +35,18 @@ def trim_ws(c) -> Column:
 MAX_EPOCH_MILLIS = 9223372036854775
 
 
+#: A date, or a date and a time of day with an optional zone; ``\z`` admits no line break behind it.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
+
+
 def parse_time(c) -> Column:
     """Parse a time stored as ISO-8601 text or as epoch digits, in UTC.
 
     Text made only of digits is epoch milliseconds when it has 13 or more
     digits and epoch seconds otherwise; times later than a timestamp can hold
-    are null.  Anything else must start with a full ISO-8601 date.  Other
-    text, a time of day alone and surrounding white space give null.
+    are null.  Anything else must be an ISO-8601 date with two-digit parts,
+    alone or with a time of day, which may end in ``Z`` or an offset.  All other
+    text gives null.
     """
     s = _col(c).cast("string")
     digits = s.rlike(r"^[0-9]+$")
@@ -49,7 +54,7 @@ def parse_time(c) -> Column:
     return (
         F.when(digits & (F.length(s) < 13), F.timestamp_seconds(number))
         .when(digits & (number <= MAX_EPOCH_MILLIS), F.timestamp_millis(number))
-        .when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}") & ~s.rlike(r"\s$"), F.try_to_timestamp(s))
+        .when(s.rlike(ISO_TIME), F.try_to_timestamp(s))
     )
 
 

@@ -283,3 +283,9 @@ def test_pairs_exactly_at_eps_are_neighbours():
     b[:, 2] += 0.5
     want = np.sqrt(((a[:, None, :] - b[None, :, :]) ** 2).sum(-1)) <= 0.5
     assert (within(a, b, 0.5, portion=7) == want).all() and want.any()
+
+
+def test_folds_are_contiguous_and_even(spark):
+    for n, sizes in ((10, [4, 3, 3]), (11, [4, 4, 3]), (9, [3, 3, 3]), (2, [1, 1])):
+        folds = [r[0] for r in spark.range(n).orderBy("id").select(models.contiguous_fold(F.col("id"), n, 3)).collect()]
+        assert folds == sorted(folds) and [folds.count(f) for f in range(len(sizes))] == sizes

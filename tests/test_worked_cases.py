@@ -229,11 +229,14 @@ def test_cumulative_cutoff(spark):
 
 def test_times_need_a_date(spark):
     texts = ["12:30:00", "T12:30", "2020-05-01", "2020-05-01T12:30:00Z", " 2020-05-01", "2020-05-01 ", "soon", "", None,
-             "1588336200", "1588336200000", "0001588336200000", "99999999999999999999"]
+             "1588336200", "1588336200000", "0001588336200000", "99999999999999999999",
+             "2020-5-1", "2020-05-01 12:30:00 PST", "2020-05-01T12:30:00 Europe/Paris", "2020-05-01T12:30:00Z\n", "2020-02-31",
+             "2020-05-01T14:30:00+02:00", "2020-05-01 12:30", "2020-05-01T12:30:00.000Z"]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     got = [r.s for r in df.orderBy("i").select(F.unix_timestamp(parse_time("t")).alias("s")).collect()]
     noon = 1588336200
-    assert got == [None, None, noon - 45000, noon, None, None, None, None, None, noon, noon, noon, None]
+    assert got == [None, None, noon - 45000, noon, None, None, None, None, None, noon, noon, noon, None,
+                   None, None, None, None, None, noon, noon, noon]
     late = spark.createDataFrame([("1000000000000000",)], "t string").select(F.year(parse_time("t")).alias("y")).first()
     assert late.y == 33658
 
