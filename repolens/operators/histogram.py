@@ -9,8 +9,10 @@ reaches the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,10 +136,9 @@ def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200) -> Data
     """Gaussian kernel density on ``points`` grid points, scaled to histogram counts.
 
     Bandwidth is ``s n^(-1/5)`` (Scott's rule with the sample deviation).
-    Values are first reduced to ``(variable, value, count)``, then each
-    distinct value adds its weighted kernel to every grid point and the
-    contributions are summed per ``(variable, point)``.  The work is
-    ``distinct values x points`` and never pairs rows with rows.
+    Values are first reduced to ``(variable, value, count)``.  A task then keeps
+    one vector of grid sums for each column, to which its values add their
+    kernels, so only ``points`` rows a column and task are left to sum.
     """
     spark = df.sparkSession
     aggs = []
@@ -157,18 +158,28 @@ def density_curve(df: DataFrame, cols: Sequence[str], points: int = 200) -> Data
     out_schema = "variable string, point int, x double, value double"
     if not specs:
         return spark.createDataFrame([], out_schema)
-    names = [s[0] for s in specs]
-    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("v"))
-                                          for c in names]))).filter(F.col("v").isNotNull())
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(s[0]).alias("variable"), F.col(s[0]).cast("double").alias("v"))
+                                          for s in specs]))).filter(F.col("v").isNotNull())
     counts = values.groupBy("variable", "v").agg(F.count(F.lit(1)).alias("w"))
-    spec = spark.createDataFrame(specs, "variable string, n bigint, h double, lo double, hi double, bw double")
-    joined = counts.join(F.broadcast(spec), "variable")
-    pts = joined.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    gx = F.col("lo") + F.col("point").cast("double") * (F.col("hi") - F.col("lo")) / float(points - 1)
-    contrib = F.col("w") * F.exp(-F.pow(gx - F.col("v"), 2) / (2.0 * F.col("h") * F.col("h")))
-    summed = pts.groupBy("variable", "point").agg(
-        F.first(gx).alias("x"), F.sum(contrib).alias("k"), F.first("n").alias("n"), F.first("h").alias("h"),
-        F.first("bw").alias("bw"))
-    dens = F.col("k") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))
-    return summed.select("variable", F.col("point").cast("int").alias("point"), "x",
-                         (dens * F.col("n") * F.col("bw")).alias("value"))
+    grids = {c: (np.linspace(lo, hi, points), h) for c, _, h, lo, hi, _ in specs}
+    summed = counts.mapInPandas(kernel_sums(grids), "variable string, point int, k double") \
+        .groupBy("variable", "point").agg(F.sum("k").alias("k"))
+    spec = spark.createDataFrame([(c, i, float(x), w / (h * math.sqrt(2 * math.pi))) for c, _, h, _, _, w in specs
+                                  for i, x in enumerate(grids[c][0])], "variable string, point int, x double, scale double")
+    return summed.join(F.broadcast(spec), ["variable", "point"]).select("variable", "point", "x", (F.col("k") * F.col("scale")).alias("value"))
+
+
+def kernel_sums(grids: dict[str, tuple[np.ndarray, float]], most: int = 4_096):
+    """Sum the kernels of a task's values over each column's grid, ``most`` values at a time."""
+    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {c: np.zeros(len(x)) for c, (x, _) in grids.items()}
+        for frame in frames:
+            for c, part in frame.groupby("variable"):
+                x, h = grids[c]
+                v, w = part["v"].to_numpy(), part["w"].to_numpy(float)
+                for i in range(0, len(v), most):
+                    sums[c] += w[i:i + most] @ np.exp(-((x - v[i:i + most, None]) / h) ** 2 / 2)
+        for c, k in sums.items():
+            yield pd.DataFrame({"variable": c, "point": np.arange(len(k), dtype="int32"), "k": k})
+
+    return add
