@@ -11,7 +11,7 @@ of the table.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,12 +39,13 @@ def join_spread(many: DataFrame, one: DataFrame, keys: Sequence[str], by: str, p
 
 @dataclass
 class Points:
-    """All rows (``id`` and columns), their distinct vectors in blocks, and the box of each block."""
+    """All rows (``id`` and columns), their distinct vectors in blocks, the box of each block, and the near blocks found so far."""
 
     rows: DataFrame
     vectors: DataFrame
     boxes: DataFrame
     widest: list[tuple[int, float, float]]
+    near: dict[float, DataFrame] = field(default_factory=dict)
 
 
 def index_points(df: DataFrame, id_col: str, cols: Sequence[str], block_size: int = 2048) -> Points:
@@ -76,7 +77,10 @@ def gap(low: Column, high: Column, other: str) -> Column:
 
 
 def near_blocks(points: Points, eps: float) -> DataFrame:
-    """Pairs ``q, r`` of blocks whose boxes are at most ``eps`` apart, both ways round, with the boxes."""
+    """Pairs ``q, r`` of blocks whose boxes are at most ``eps`` apart, both ways round, with the boxes; found once for each ``eps``."""
+    if eps in points.near:
+        return points.near[eps]
+
     def cells(reach: float) -> list[Column]:
         found = []
         for i, start, span in points.widest:
@@ -93,7 +97,8 @@ def near_blocks(points: Points, eps: float) -> DataFrame:
     reach = eps * (1 + 1e-9)
     pairs = side("q", reach).join(side("r", 0.0), [f"cell{i}" for i in range(len(points.widest))])
     near = gap(F.col("q_low"), F.col("q_high"), "r") <= reach * reach
-    return pairs.filter(near).select("q", "r", "q_low", "q_high", "r_low", "r_high").dropDuplicates(["q", "r"])
+    points.near[eps] = pairs.filter(near).select("q", "r", "q_low", "q_high", "r_low", "r_high").dropDuplicates(["q", "r"]).checkpoint()
+    return points.near[eps]
 
 
 def meet_near(queries: DataFrame, refs: DataFrame, pairs: DataFrame, cols: Sequence[str], eps: float,
