@@ -7,11 +7,14 @@
 3. Candidates are compared a few MinHash values at a time.  A pair is dropped
    once the posterior probability that its likeness reaches the threshold falls
    below the tolerance.
-4. The rest is verified exactly on the shingles themselves.
-
-Large buckets are cut into blocks that meet pairwise, so one popular text is
-spread over many tasks.  Survivors travel as lists of pairs, one row for two
-home blocks of similar documents, never as one row per pair.
+4. The rest is verified exactly on the shingles themselves: an index from
+   shingles to documents counts what one document has in common with all others.
+
+Buckets beyond ``BLOCK`` documents are cut into blocks that meet pairwise, so one
+popular text is spread over many tasks.  Counting every link of ``n`` similar
+texts takes comparisons in proportion to their square; the rows moved for it are
+``n`` for each block they meet.  Survivors travel as lists of pairs, one row for
+two home blocks of similar documents, never as one row per pair.
 """
 
 from __future__ import annotations
@@ -34,8 +37,9 @@ from repolens.sources.tables import read_table
 WORD = re.compile(r"\w+")
 WORDS, BANDS, ROWS = 5, 25, 4
 N_HASHES = BANDS * ROWS
-BLOCK = 256  # documents of one bucket, or of one home block, that a task compares at once
-SCHEMA = "doc_id long, set_key binary, signature binary"
+BLOCK = 4096  # documents of one bucket that a task compares at once
+HOME_DOCUMENTS, HOME_SHINGLES = 2048, 1 << 19  # where a home block ends; a longer text has one of its own
+SCHEMA = "doc_id long, set_key binary, signature binary, size int"
 
 
 class WordHashes(dict):
@@ -89,10 +93,27 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
             found = shingles(text or "", hashes)
             if len(found):
-                rows.append((doc_id, xxhash.xxh3_128_digest(found.tobytes()), signature(found)))
-        columns = list(zip(*rows)) or [[], [], []]
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()),
-                                          pa.array(columns[2], pa.binary())], ["doc_id", "set_key", "signature"])
+                rows.append((doc_id, xxhash.xxh3_128_digest(found.tobytes()), signature(found), len(found)))
+        columns = list(zip(*rows)) or [[], [], [], []]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary()),
+             pa.array(columns[3], pa.int32())], ["doc_id", "set_key", "signature", "size"])
+
+
+def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the home blocks of a partition; a block is full at a number of documents or of shingles."""
+    number = documents = held = 0
+    for batch in batches:
+        homes = []
+        for size in batch["size"].to_pylist():
+            if documents and (documents == HOME_DOCUMENTS or held + size > HOME_SHINGLES):
+                number, documents, held = number + 1, 0, 0
+            documents, held = documents + 1, held + size
+            homes.append(number)
+        partition = batch["partition"].to_numpy().astype(np.int64) << 32
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["copies"], batch["signature"],
+                                          pa.array(partition + np.array(homes, np.int64))],
+                                         ["doc_id", "copies", "signature", "home"])
 
 
 def least_matches(threshold: float, tolerance: float, step: int = 10) -> dict[int, int]:
@@ -184,47 +205,58 @@ def prune(threshold: float, tolerance: float):
     return compare
 
 
+class SharedShingles:
+    """An index from each shingle to the sets that hold it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        self.ends = np.cumsum(self.sizes)
+        _, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.holders = np.repeat(np.arange(len(sets)), self.sizes)[np.argsort(self.codes, kind="stable")]
+        self.counts = np.bincount(self.codes)
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def common(self, i: int) -> np.ndarray:
+        """Number of shingles that set ``i`` shares with each set."""
+        own = self.codes[self.ends[i] - self.sizes[i]:self.ends[i]]
+        n = self.counts[own]
+        places = np.repeat(self.starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.bincount(self.holders[places], minlength=len(self.sizes))
+
+
 def verify(threshold: float):
     """Count exact links inside each pair of home blocks and connect each linked document to a lower one."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for table in by_group(batches, ["low", "high"]):
-            low, high = table["low"].to_numpy(), table["high"].to_numpy()
-            cut = runs(low, high)
+            cut = runs(table["low"].to_numpy(), table["high"].to_numpy())
             for a, b in zip(cut[:-1], cut[1:]):
                 part = table.slice(a, b - a)
                 pairs = part.filter(pc.is_null(part["doc_id"]))
                 part = part.filter(pc.is_valid(part["doc_id"]))
-                ids = part["doc_id"].to_pylist()
-                at = {d: i for i, d in enumerate(ids)}
-                sets = [shingles(t or "", hashes) for t in part["text"].to_pylist()]
-                copies, links, root = part["copies"].to_numpy(), np.zeros(len(ids), np.int64), list(range(len(ids)))
-                for left, right in zip(pairs["left"].to_pylist(), pairs["right"].to_pylist()):
-                    for i, j in zip(map(at.__getitem__, left), map(at.__getitem__, right)):
-                        small, large = sorted((len(sets[i]), len(sets[j])))
-                        if small < threshold * large:
-                            continue
-                        both = np.concatenate([sets[i], sets[j]])
-                        both.sort(kind="stable")
-                        common = np.count_nonzero(both[1:] == both[:-1])
-                        if common >= threshold * (small + large - common):
-                            links[i] += copies[j]
-                            links[j] += copies[i]
-                            x, y = i, j
-                            while root[x] != x:
-                                x = root[x]
-                            while root[y] != y:
-                                y = root[y]
-                            root[max(x, y)] = min(x, y)
+                ids, rows = np.unique(part["doc_id"].to_numpy(), return_index=True)
+                part = part.take(rows)
+                shared = SharedShingles([shingles(t or "", hashes) for t in part["text"].to_pylist()])
+                left, right = (np.searchsorted(ids, pc.list_flatten(pairs[side]).to_numpy()) for side in ("left", "right"))
+                order = np.argsort(left, kind="stable")
+                left, right = left[order], right[order]
+                copies, links, label = part["copies"].to_numpy(), np.zeros(len(ids), np.int64), np.arange(len(ids))
+                bounds = runs(left)
+                for start, end in zip(bounds[:-1], bounds[1:]):
+                    i, partners = left[start], right[start:end]
+                    common = shared.common(i)[partners]
+                    partners = partners[common >= threshold * (shared.sizes[i] + shared.sizes[partners] - common)]
+                    if len(partners):
+                        links[i] += copies[partners].sum()
+                        links[partners] += copies[i]
+                        met = np.unique(label[np.append(partners, i)])
+                        if len(met) > 1:
+                            label[np.isin(label, met)] = met[0]
                 linked = np.flatnonzero(links)
-                for i in linked.tolist():
-                    while root[root[i]] != root[i]:
-                        root[i] = root[root[i]]
                 if len(linked):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([ids[i] for i in linked], pa.int64()), pa.array([ids[root[i]] for i in linked], pa.int64()),
-                         pa.array(links[linked])], ["src", "dst", "links"])
+                        [pa.array(ids[linked]), pa.array(ids[label[linked]]), pa.array(links[linked])], ["src", "dst", "links"])
 
     return check
 
@@ -247,12 +279,12 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     first = sketches.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    heads = first.join(sketches.select("doc_id", "set_key", "signature").dropDuplicates(["doc_id", "set_key"]), ["doc_id", "set_key"])
+    heads = first.join(sketches.dropDuplicates(["doc_id", "set_key"]), ["doc_id", "set_key"])
     # similar signatures sort next to each other, so home blocks hold documents that are likely partners
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    block = F.floor((F.monotonically_increasing_id() % (1 << 33)) / BLOCK) + F.shiftleft(F.spark_partition_id().cast("long"), 32)
     heads.repartitionByRange(ranges, "signature", "doc_id").sortWithinPartitions("signature", "doc_id") \
-        .select("doc_id", "copies", "signature", block.alias("home")).write.parquet(f"{folder}/heads")
+        .select("doc_id", "copies", "signature", "size", F.spark_partition_id().alias("partition")) \
+        .mapInArrow(settle, "doc_id long, copies long, signature binary, home long").write.parquet(f"{folder}/heads")
     heads = spark.read.parquet(f"{folder}/heads")
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.conv(F.hex(

@@ -101,3 +101,30 @@ def test_quality_learns_without_bad_labels():
     model = quality.fit(good[:150], good[150:] + bad)
     scores = model.score(np.array([quality.features(t) for t in (good[0], bad[0], "")]))
     assert scores[0] >= 0.7 > 0.5 > scores[1] and 0 <= scores[2] <= 1
+
+
+def test_near_copies_agree_however_the_blocks_are_cut(spark, monkeypatch):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    base = [word() for _ in range(90)]
+    texts = [" ".join(word() if rng.random() < 0.015 else w for w in base) for _ in range(60)]
+    hashes = jaccard.WordHashes()
+    sets = [set(jaccard.shingles(t, hashes).tolist()) for t in texts]
+    links = [sum(j != i and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = sorted(jaccard.near_duplicates(docs).collect())
+    assert [r["n_links"] for r in whole] == links and 0 < sum(links) < 60 * 59
+    monkeypatch.setattr(jaccard, "BLOCK", 7)
+    assert sorted(jaccard.near_duplicates(docs).collect()) == whole
+
+
+def test_home_blocks_end_at_documents_or_shingles():
+    import pyarrow as pa
+
+    sizes = [1] * (jaccard.HOME_DOCUMENTS + 1) + [jaccard.HOME_SHINGLES + 5, 3]
+    n = len(sizes)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(n)), pa.array([1] * n), pa.array([b""] * n), pa.array(sizes, pa.int32()), pa.array([2] * n, pa.int32())],
+        ["doc_id", "copies", "signature", "size", "partition"])
+    homes = [h - (2 << 32) for h in next(jaccard.settle(iter([batch])))["home"].to_pylist()]
+    assert homes == [0] * jaccard.HOME_DOCUMENTS + [1, 2, 3]
