@@ -8,14 +8,15 @@ could be the best, and the one with the least cost for each token it holds is ke
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.wordpieces import default_vocabulary, piece_count
+from repolens.llm.token_files import ChunkIds
+from repolens.llm.wordpieces import default_vocabulary
 from repolens.sources.tables import read_table
 
 SCHEMA = ("doc_id long, start long, n_tokens long, sequence string, position long, capacity long")
@@ -114,12 +115,27 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = (512, 1024, 2
     return rows.groupBy("shard").applyInPandas(place, SCHEMA)
 
 
+def token_count(vocabulary: str, text: str | Column = "text") -> Column:
+    """Number of token ids of a whole text, as token files hold them (0 for null or empty)."""
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        chunks = ChunkIds(vocabulary)
+        for texts in batches:
+            yield pd.Series([len(chunks.encode(t or "")) for t in texts], dtype="int64")
+
+    return count(text)
+
+
 def packed_sequences(spark, base_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Pack every document by its number of word pieces and one end mark."""
+    """Pack every document by its number of token ids and one end mark."""
     return pack_texts(read_table(spark, base_dir, "documents"), vocabulary)
 
 
 def pack_texts(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Pack documents (``doc_id, text``); null and empty texts hold just the end mark."""
-    counted = documents.select("doc_id", (piece_count(vocabulary or default_vocabulary()) + 1).alias("n_tokens"))
+    """Pack documents (``doc_id, text``) by the ids that the vocabulary's tokenizer gives them, so no sequence overflows.
+
+    Null and empty texts hold just the end mark.
+    """
+    counted = documents.select("doc_id", (token_count(vocabulary or default_vocabulary()) + 1).alias("n_tokens"))
     return pack_documents(counted)

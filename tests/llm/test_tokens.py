@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pytest
 
-from repolens.llm import byte_pairs, token_files
+from repolens.llm import byte_pairs, packing, token_files
 from repolens.llm.wordpieces import PieceCounter, piece_count
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
@@ -38,6 +38,22 @@ def test_token_files_hold_the_library_ids_in_order(spark, documents, scratch):
         start += len(ids)
 
 
+@needs_files
+def test_packed_sequences_hold_the_library_ids(documents):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    ids = {3 * i - 7: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(TEXTS)}
+    sequences = {}
+    for row in packing.pack_texts(documents).collect():
+        piece = ids[row["doc_id"]][row["start"]:row["start"] + row["n_tokens"]]
+        assert len(piece) == row["n_tokens"]
+        sequences.setdefault((row["sequence"], row["capacity"]), []).extend(piece)
+    assert all(len(held) <= capacity for (_, capacity), held in sequences.items())
+    assert sum(map(len, sequences.values())) == sum(map(len, ids.values()))
+
+
 @needs_files
 def test_byte_pairs_match_the_library_and_decode_to_the_text(documents):
     import tiktoken
