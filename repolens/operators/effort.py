@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,41 @@ def estimate_by_cluster(labelled: DataFrame, effort: DataFrame) -> DataFrame:
     return known.join(medians, "cluster").select("repo_id", "cluster", "developer_months", "estimate")
 
 
+def backtest(rows: DataFrame, cols: Sequence[str], penalty: float = 1.0) -> DataFrame:
+    """Estimate the effort of each year's repositories from those of earlier years and report the errors.
+
+    ``rows`` has ``year, developer_months`` (at least 1) and the predictors
+    ``cols``, none of them null.  The logarithm of the effort is fitted by ridge
+    regression, whose intercept has no penalty.  One pass sums the products of
+    all columns for each year; a year's model comes from the sums of the years
+    before it, so no row is read again for another model.  The first year has
+    nothing to learn from and gets no row.
+    """
+    spark = rows.sparkSession
+    terms = [F.lit(1.0), *[F.col(c).cast("double") for c in cols], F.log("developer_months")]
+    upper = [(i, j) for i in range(len(terms)) for j in range(i, len(terms))]
+    sums = rows.groupBy("year").agg(F.array(*[F.sum(terms[i] * terms[j]) for i, j in upper]).alias("sums")).collect()
+    shrink = np.diag([0.0] + [penalty] * len(cols))
+    total, models = np.zeros((len(terms), len(terms))), []
+    for year, found in sorted(sums):  # one entry a calendar year
+        if total[0, 0]:
+            weights = np.linalg.solve(total[:-1, :-1] + shrink, total[:-1, -1])
+            models.append((year, int(total[0, 0]), weights.tolist()))
+        for (i, j), value in zip(upper, found):
+            total[i, j] += value
+            total[j, i] = total[i, j] if i != j else total[j, i]
+    fitted = spark.createDataFrame(models, "year int, trained long, weights array<double>")
+    known = rows.groupBy("year", "developer_months").agg(F.count("*").alias("n")).withColumnRenamed("year", "past")
+    usual = known.join(F.broadcast(fitted.select("year")), F.col("past") < F.col("year")) \
+        .groupBy("year").agg(F.expr("percentile(developer_months, 0.5, n)").alias("usual"))
+    estimate = F.exp(sum((F.col("weights")[i] * term for i, term in enumerate(terms[1:-1], 1)), F.col("weights")[0]))
+    error = lambda guess: F.abs(guess - F.col("developer_months")) / F.col("developer_months")
+    return rows.join(F.broadcast(fitted.join(usual, "year")), "year") \
+        .select("year", "trained", error(estimate).alias("error"), error(F.col("usual")).alias("plain")) \
+        .groupBy("year", "trained").agg(F.count("*").alias("tested"), F.avg("error").alias("mmre"),
+                                        F.avg((F.col("error") <= 0.25).cast("int")).alias("pred25"), F.avg("plain").alias("baseline_mmre"))
+
+
 def rank_correlations(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     """Spearman's correlation of each column with ``target``: ``variable, n, rho``.
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolens.functions.columns import parse_time
 from repolens.operators import effort
 from repolens.plans import harvest, models
-from repolens.roles import NUMERIC
+from repolens.roles import CLUSTER_FLAGS, CLUSTER_NUMERIC, FEATURES, NUMERIC
 from repolens.sources import landed
 from repolens.sources.tables import read_table
 
@@ -26,6 +27,15 @@ def effort_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return effort.rank_correlations(rows, attributes, "developer_months")
 
 
+def effort_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well metadata of earlier repositories predicts the effort of each later year's, and how well their median does."""
+    known = effort.developer_months(read_table(spark, base_dir, "archive_events"))
+    flat = read_table(spark, base_dir, "repo_flat").withColumn("year", F.year(parse_time("createdAt")))
+    rows = flat.select("repo_id", "year", *[F.when(F.col(c) >= 0, F.log1p(c)).alias(c) for c in CLUSTER_NUMERIC],
+                       *[F.col(c).cast("int").alias(c) for c in CLUSTER_FLAGS])
+    return effort.backtest(rows.dropna().join(known, "repo_id"), FEATURES)
+
+
 def staffing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Developers at work in each month of a repository's life, to plan staffing along with effort."""
     return effort.staffing_profile(read_table(spark, base_dir, "archive_events"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.functions.columns import repo_key
+from repolens.operators import versions
 from repolens.operators.clean import clean_repos as flatten_repos
 from repolens.operators.harvest import new_records
 from repolens.operators.keys import enrich_by_priority, last_per_key, ledger_keys, unmatched_keys
@@ -24,6 +25,11 @@ def unpack_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return landed.unpack_search_pages(read_table(spark, base_dir, "search_pages"))
 
 
+def repository_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history of each repository's metadata across search runs: one row per change."""
+    return versions.repository_versions(versions.repository_copies(read_table(spark, base_dir, "search_pages")))
+
+
 def unpack_rest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ``(year, owner, name)`` row per item of successful REST search pages."""
     return landed.unpack_rest_pages(read_table(spark, base_dir, "rest_search_pages"))

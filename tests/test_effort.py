@@ -4,6 +4,7 @@ import json
 import os
 from datetime import datetime
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -64,3 +65,28 @@ def test_every_clustered_repository_gets_an_estimate(spark, data_dir):
     assert len(rows) and rows["repo_id"].is_unique
     for _, part in rows.groupby("cluster"):
         assert part["estimate"].nunique() == 1 and part["estimate"].iloc[0] == part["developer_months"].median()
+
+
+def test_backtest_equals_a_fit_on_all_earlier_rows(spark):
+    rng = np.random.default_rng(3)
+    frame = pd.DataFrame({"year": rng.choice([2018, 2020, 2021], 60), "a": rng.normal(size=60), "b": rng.integers(0, 2, 60).astype(float), "c": 1.0})
+    frame["developer_months"] = np.ceil(np.exp(1 + frame["a"] + frame["b"])).astype(int)
+    found = {r["year"]: r for r in effort.backtest(spark.createDataFrame(frame).selectExpr("int(year) year", "a", "b", "c", "developer_months"), list("abc")).collect()}
+    assert set(found) == {2020, 2021}
+    for year, row in found.items():
+        past, now = frame[frame["year"] < year], frame[frame["year"] == year]
+        # the penalty as extra rows of a plain least-squares fit
+        x = np.vstack([np.column_stack([np.ones(len(past)), past[list("abc")]]), np.eye(4)[1:]])
+        weights = np.linalg.lstsq(x, np.append(np.log(past["developer_months"]), [0, 0, 0]), rcond=None)[0]
+        d = now["developer_months"]
+        error = abs(np.exp(weights[0] + now[list("abc")] @ weights[1:]) - d) / d
+        assert (row["trained"], row["tested"]) == (len(past), len(now))
+        assert row["mmre"] == pytest.approx(error.mean()) and row["pred25"] == pytest.approx((error <= 0.25).mean())
+        assert row["baseline_mmre"] == pytest.approx((abs(past["developer_months"].median() - d) / d).mean())
+
+
+def test_backtest_without_earlier_years_is_empty(spark, data_dir):
+    one = spark.createDataFrame([(2020, 1.0, 3)], "year int, a double, developer_months long")
+    assert effort.backtest(one, ["a"]).collect() == effort.backtest(one.limit(0), ["a"]).collect() == []
+    rows = jobs.effort_backtest(spark, os.path.join(data_dir, "odd")).collect()
+    assert all(r["tested"] > 0 and r["mmre"] >= 0 for r in rows)

@@ -30,7 +30,7 @@ def test_matches_reference_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", ["small_teams_per_year", "harvest_new_records", "count_contributors",
                                   "enrich_contributors", "trim_sequential", "monthly_counts",
                                   "seasonal_decompose", "parse_clean_times", "constant_columns", "core_team",
-                                  "small_team_check", "harvest_backlog", "staffing_profile", "effort_drivers"])
+                                  "small_team_check", "harvest_backlog", "staffing_profile", "effort_drivers", "repository_versions"])
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     base = os.path.join(data_dir, "odd")
     if not os.path.isdir(base):
