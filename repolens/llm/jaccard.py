@@ -280,24 +280,31 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, tolerance: flo
 
     first = sketches.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     heads = first.join(sketches.dropDuplicates(["doc_id", "set_key"]), ["doc_id", "set_key"])
-    # similar signatures sort next to each other, so home blocks hold documents that are likely partners
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    heads.repartitionByRange(ranges, "signature", "doc_id").sortWithinPartitions("signature", "doc_id") \
-        .select("doc_id", "copies", "signature", "size", F.spark_partition_id().alias("partition")) \
-        .mapInArrow(settle, "doc_id long, copies long, signature binary, home long").write.parquet(f"{folder}/heads")
+    heads.select("doc_id", "copies", "signature", "size").write.parquet(f"{folder}/heads")
     heads = spark.read.parquet(f"{folder}/heads")
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.conv(F.hex(
         F.substring("signature", b * 8 + 1, F.lit(8))), 16, -10).cast("long"))
     placed = heads.select("doc_id", F.posexplode(bands).alias("band", "bucket"))
-    crowds = placed.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    cells = F.ceil(F.col("size") / BLOCK).cast("int")
-    members = placed.join(crowds, ["band", "bucket"]) \
+    crowds = placed.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("crowd")).filter("crowd > 1")
+    placed.join(crowds, ["band", "bucket"]).write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
+
+    # documents live beside those of their most crowded bucket, so home blocks hold likely partners
+    busiest = crowded.groupBy("doc_id").agg(F.max(F.struct("crowd", "band", "bucket")).alias("busiest"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    heads.join(busiest, "doc_id").repartitionByRange(ranges, "busiest", "doc_id").sortWithinPartitions("busiest", "doc_id") \
+        .select("doc_id", "copies", "signature", "size", F.spark_partition_id().alias("partition")) \
+        .mapInArrow(settle, "doc_id long, copies long, signature binary, home long").write.parquet(f"{folder}/homes")
+    homes = spark.read.parquet(f"{folder}/homes")
+
+    cells = F.ceil(F.col("crowd") / BLOCK).cast("int")
+    members = crowded \
         .withColumn("side", F.pmod(F.xxhash64("doc_id"), cells).cast("int")) \
         .select("*", F.explode(F.sequence(F.lit(0), cells - 1)).alias("other")) \
         .select("band", "bucket", "doc_id", "side", (F.col("side") == F.col("other")).alias("diagonal"),
                 (F.least("side", "other") * cells + F.greatest("side", "other")).alias("cell"))
-    candidates = members.join(heads.select("doc_id", "signature", "home"), "doc_id") \
+    candidates = members.join(homes.select("doc_id", "signature", "home"), "doc_id") \
         .repartition("band", "bucket", "cell").sortWithinPartitions("band", "bucket", "cell") \
         .mapInArrow(prune(threshold, tolerance), "low long, high long, left array<long>, right array<long>")
     candidates.write.parquet(f"{folder}/candidates")
