@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repolens.operators import clustering, metrics, neighbours
-from repolens.operators.pairwise import within
+from repolens.operators.pairwise import block_count, block_rows, nearest_group_sums, within
 from repolens.plans import models
 
 NINE = [(0, 0), (0, 1), (1, 0), (10, 10), (10, 11), (11, 10), (20, 0), (20, 1), (21, 0)]
@@ -245,6 +245,19 @@ def test_silhouette_many_equals_one_at_a_time(spark):
     assert many["l2"] is None
 
 
+def test_silhouette_of_many_clusters_keeps_only_the_nearest(spark):
+    """A point reports its own and nearest clusters, not a sum for each of the 150."""
+    rng = np.random.default_rng(6)
+    x, lab = rng.normal(size=(600, 2)), rng.permutation(600) % 150
+    df = spark.createDataFrame([(i, float(a), float(b), int(c), i % 3) for i, ((a, b), c) in enumerate(zip(x, lab))],
+                               "_key long, x double, y double, many int, few int")
+    got = {r.labelling: r.silhouette for r in metrics.silhouette_many(df, "_key", ["many", "few"], ["x", "y"], block_size=170).collect()}
+    assert got["many"] == pytest.approx(brute_silhouette(x, lab), abs=1e-9)
+    assert got["few"] == pytest.approx(brute_silhouette(x, np.arange(600) % 3), abs=1e-9)
+    points = df.withColumn("_weight", F.lit(1)).withColumn("many", F.col("many").cast("long"))
+    assert nearest_group_sums(points, ["x", "y"], "many", 600, block_size=170).count() <= 600 * 4 * 4
+
+
 def test_scores_of_large_tables_count_every_row(spark):
     """120,000 rows on eleven places: the score equals the one worked out from every row."""
     ids = np.arange(120_000)
@@ -261,6 +274,12 @@ def test_scores_of_large_tables_count_every_row(spark):
     assert got["silhouette"] == pytest.approx(float(np.mean((b - a) / np.maximum(a, b))), abs=1e-9)
 
 
+def test_blocks_grow_with_the_table():
+    """Each row meets a few dozen blocks, so the rows moved follow the table and not its square."""
+    for n in (10, 60_000, 600_000, 1_500_000):
+        assert block_count(n, block_rows(n)) <= 24
+
+
 def test_davies_bouldin_keeps_its_clusters_in_spark(spark, monkeypatch):
     x = np.random.default_rng(9).normal(size=(1800, 2))
     lab = np.arange(len(x)) % 600
