@@ -112,6 +112,19 @@ def test_dbscan_of_scattered_and_repeated_rows(spark):
     check_dbscan(spark, x, 0.05, 5, 16)
 
 
+def test_dbscan_links_cells_through_any_of_their_rows(spark):
+    # the first rows of both cells are too far apart; only the last two rows link them
+    ends = [0.01 * i for i in range(5)] + [1.94 + 0.01 * i for i in range(5)]
+    check_dbscan(spark, np.array([[x] for x in [*ends, 0.99, 1.5]]), 1.0, 3, 2048)
+
+
+def test_rows_of_crowded_cells_look_for_no_neighbours(spark):
+    """Only the lone row asks who is near it, as all others share a small cell."""
+    line = spark.range(3001).select("id", F.when(F.col("id") == 3000, 9.0).otherwise(F.col("id") / 10000.0).alias("x"))
+    near = clustering.find_neighbours(neighbours.index_points(line, "id", ["x"]), ["x"], 0.5, 5)
+    assert [tuple(r) for r in near.pairs.collect()] == [(3000, 3000, 1)]
+
+
 def test_near_blocks_leave_out_distant_ones(spark):
     line = spark.range(4096).select("id", F.col("id").cast("double").alias("x"))
     points = neighbours.index_points(line, "id", ["x"], 64)
