@@ -1,5 +1,7 @@
 """Clustering and scores against brute-force NumPy versions on small inputs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -317,6 +319,17 @@ def test_pairs_exactly_at_eps_are_neighbours():
     assert (within(a, b, 0.5, portion=7) == want).all() and want.any()
 
 
+def test_neighbours_are_found_without_a_whole_matrix_of_distances():
+    x = np.random.default_rng(4).random((2048, 14))
+    tracemalloc.start()
+    try:
+        near = within(x, x, 0.5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert near.diagonal().all() and peak < 2 * near.nbytes
+
+
 def test_folds_are_contiguous_and_even(spark):
     for n, sizes in ((10, [4, 3, 3]), (11, [4, 4, 3]), (9, [3, 3, 3]), (2, [1, 1])):
         folds = [r[0] for r in spark.range(n).orderBy("id").select(models.contiguous_fold(F.col("id"), n, 3)).collect()]
