@@ -12,10 +12,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.token_files import ChunkIds
+from repolens.llm.token_files import ROWS, ChunkIds
 from repolens.llm.wordpieces import default_vocabulary
 from repolens.sources.tables import read_table
 
@@ -118,11 +119,11 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = (512, 1024, 2
 def token_count(vocabulary: str, text: str | Column = "text") -> Column:
     """Number of token ids of a whole text, as token files hold them (0 for null or empty)."""
 
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chunks = ChunkIds(vocabulary)
         for texts in batches:
-            yield pd.Series([len(chunks.encode(t or "")) for t in texts], dtype="int64")
+            yield pa.array(np.concatenate([[], *(chunks.count(texts[at:at + ROWS]) for at in range(0, len(texts), ROWS))]), pa.int64())
 
     return count(text)
 

@@ -98,3 +98,21 @@ def test_piece_counts_of_odd_texts(documents):
     got = {r["doc_id"]: r["n"] for r in documents.select("doc_id", piece_count(path).alias("n")).collect()}
     assert got[-4] == got[-1] == 0
     assert got[-7] == got[20] > 5
+
+
+@needs_files
+def test_chunk_ids_match_the_library_while_old_chunks_are_forgotten():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    texts = [*TEXTS, *(f"Word{chr(i)}s, É{chr(i)} {chr(i)}.{chr(i)} ({chr(i)}A)" for i in range(1, 0x400))]
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    chunks = token_files.ChunkIds(path, most=50)
+    for at in range(0, len(texts), 9):
+        ids, sizes = chunks.encode(pa.array(texts[at:at + 9], pa.string()))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected[at:at + 9]
+        assert chunks.count(pa.array(texts[at:at + 9], pa.string())).tolist() == sizes.tolist()
+        assert len(chunks) + len(chunks.older) < 200
