@@ -14,6 +14,7 @@ import math
 import os
 import pickle
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -147,6 +148,9 @@ class Words(dict):
         self.pieces, self.apart, self.older = pieces, Apart(pieces), {}
         letters = "".join(pieces.text[i] for i in pieces.parts if len(pieces.text[i]) == 1)
         self.strange = re.compile(f"([^{re.escape(letters)}])")
+        within = {b for i in pieces.parts for a, b in zip(pieces.text[i], pieces.text[i][1:]) if a.isalpha()}
+        #: marks that no piece joins to a letter in front of them
+        self.closing = "".join(m for m in string.punctuation if m not in within)
         self.lengths = np.array([len(t) for t in pieces.text])
         self.ends = ahocorasick.Automaton()
         for i in pieces.parts:
@@ -165,7 +169,8 @@ class Words(dict):
         found = np.fromiter(chain.from_iterable(self.ends.iter(GAP.join(texts))), np.int64).reshape(-1, 2)
         ends, piece = found[:, 0] + 1, found[:, 1]
         reach = ends - np.repeat(starts, sizes + 1)[ends - 1]
-        order = np.argsort(reach, kind="stable")
+        # small integers are sorted by their digits
+        order = np.argsort(reach.astype(np.min_scalar_type(reach.max())), kind="stable")
         ends, piece = ends[order], piece[order]
         last = np.full(starts[-1] + sizes[-1] + 1, START)
         steps = np.flatnonzero(np.diff(reach[order], prepend=0, append=reach.max() + 1))
@@ -191,16 +196,26 @@ class Words(dict):
             self.older, new = dict(self), words
             self.clear()
         self.update((w, self.older[w]) for w in new.intersection(self.older))
-        parts = {w: self.strange.split(BLANK + w) for w in new.difference(self)}
-        texts = list({t for found in parts.values() for t in found[::2] if t})
+        new = new.difference(self)
+        stems = {w: w.rstrip(self.closing) for w in new if w and not w[-1].isalpha()}
+        stems = {w: stem for w, stem in stems.items() if stem[-1:].isalpha() and stem != w}
+        plain = new.difference(stems).union(stems.values()).difference(self)
+        strange = set(filter(self.strange.search, plain)) if self.strange.search("".join(plain)) else set()
+        plain = list(plain - strange)
+        parts = {w: self.strange.split(BLANK + w) for w in strange}
+        marks = {w[len(stem):] for w, stem in stems.items()}
+        texts = list({t for found in parts.values() for t in found[::2] if t} | marks)
         coded = {"": b""}
-        if texts:
-            ids, counts = self.encode(texts)
+        if plain or texts:
+            ids, counts = self.encode([*map(BLANK.__add__, plain), *texts])
             ids, ends = ids.tobytes(), (4 * np.cumsum(counts)).tolist()
-            coded.update(zip(texts, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+            found = list(map(ids.__getitem__, map(slice, [0, *ends], ends)))
+            self.update(zip(plain, found))
+            coded.update(zip(texts, found[len(plain):]))
         for word, found in parts.items():
-            self[word] = coded[found[0]] if len(found) == 1 else b"".join(
+            self[word] = b"".join(
                 array("i", [self.pieces.byte_ids[b] for b in t.encode()]).tobytes() if i % 2 else coded[t] for i, t in enumerate(found))
+        self.update((word, self[stem] + coded[word[len(stem):]]) for word, stem in stems.items())
 
 
 @lru_cache(maxsize=1)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from repolens.llm import sentence_pieces
@@ -40,3 +41,14 @@ def test_ids_and_texts_equal_the_library(spark, library):
 
 def test_empty_table(spark):
     assert coded_texts(spark, []) == {}
+
+
+def test_a_word_is_merged_once_whatever_marks_follow_it(library):
+    words = sentence_pieces.Words(sentence_pieces.read_pieces(os.path.join(FOLDER, "piece_bpe_32k.model")))
+    merged, encode = [], words.encode
+    words.encode = lambda texts: merged.extend(texts) or encode(texts)
+    met = ["wonderful", "wonderful,", "wonderful!?", "wonderful).", ",", "...", "a.b.", "▁x,", "naïve\U0001F642,", ""]
+    words.learn(set(met))
+    assert sum("wonderful" in text for text in merged) == 1
+    for word in met[:-1]:
+        assert np.frombuffer(words[word], "<i4").tolist() == library.encode(word)
