@@ -32,6 +32,15 @@ BLOCK_TOKENS = 1_000_000
 SCHEMA = "part int, block int, doc_ids array<long>, lengths array<long>, codes binary"
 
 
+def join_chunks(coded: list[bytes], places: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, one after another, and how many each has, from the ids of each distinct chunk, the chunks' places and the texts' starts."""
+    sizes = np.fromiter(map(len, coded), np.int64) // 4
+    first, size = (np.cumsum(sizes) - sizes)[places], sizes[places]
+    ends = np.concatenate([[0], np.cumsum(size)])
+    ids = np.frombuffer(b"".join(coded), "<u4")[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
+    return ids, np.diff(ends[starts])
+
+
 class ChunkIds(dict):
     """Token ids, as little-endian 32-bit integers, of each blank-separated chunk met so far, of which about ``most`` are kept.
 
@@ -105,12 +114,7 @@ class ChunkIds(dict):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and how many each has; null counts as empty."""
-        coded, places, starts = self.look_up(texts)
-        sizes = np.fromiter(map(len, coded), np.int64) // 4
-        first, size = (np.cumsum(sizes) - sizes)[places], sizes[places]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        ids = np.frombuffer(b"".join(coded), "<u4")[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])]
-        return ids, np.diff(ends[starts])
+        return join_chunks(*self.look_up(texts))
 
 
 def encode_documents(vocabulary: str, end: int):

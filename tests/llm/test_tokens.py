@@ -70,6 +70,30 @@ def test_byte_pairs_match_the_library_and_decode_to_the_text(documents):
         assert bytes(row["decoded"]) == text.encode()
 
 
+@needs_files
+def test_byte_pairs_leave_texts_in_their_tasks(documents):
+    plan = byte_pairs.encode_texts(documents, os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "CoGroup" not in plan and "Aggregate" not in plan
+
+
+@needs_files
+def test_byte_pairs_of_any_blanks_and_long_words_match_the_library():
+    import pyarrow as pa
+    import tiktoken
+
+    ranks = byte_pairs.read_ranks(os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_pairs.PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    parts = ["a", "x", " ", " ", "  ", "\n", "\t", "\x85", "\x1c", "\0", "\xa0", "é", "東京", "'s", "'", "12", "!!", "the", "ing", "🙂"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(parts, rng.integers(15))) for _ in range(3000)]  # made up for the test
+    texts += [None, " " * 50, "ab" * 5000, *("".join(rng.choice(list("etaoinshrdlu"), n)) for n in range(100, 160))]
+    words = byte_pairs.WordIds(ranks, most=500)
+    for at in range(0, len(texts), 90):
+        ids, sizes = words.encode(pa.array(texts[at:at + 90], pa.string()))
+        found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert found == [library.encode_ordinary(text or "") for text in texts[at:at + 90]]
+
+
 def greedy(word, first, inner):
     pieces, at = 0, 0
     while at < len(word):
