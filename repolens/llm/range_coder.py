@@ -17,7 +17,7 @@ import numpy as np
 
 MAGIC = b"IDRC"
 HEADER = struct.Struct("<4sIIII")  # magic, ids, lanes, alphabet, checksum of the rest
-LANES = 1024
+LANES = 4096
 PAIR_BITS = 18
 TOTAL = 1 << 20  # sum of the frequencies of single ids
 U = np.uint64
@@ -29,32 +29,31 @@ class Encoder:
 
     def __init__(self, lanes: int, units: int):
         self.low, self.width = np.zeros(lanes, U), np.full(lanes, (1 << 64) - 1, U)
-        self.out, self.used = np.zeros((lanes, units), "<u2"), np.zeros(lanes, np.int64)
+        self.out, self.used, self.every = np.zeros((lanes, units), "<u2"), np.zeros(lanes, np.int64), np.arange(lanes)
 
     def _shift(self, lanes: np.ndarray) -> None:
         self.out[lanes, self.used[lanes]] = self.low[lanes] >> U(48)
         self.used[lanes] += 1
 
-    def narrow(self, at: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        """Keep ``size`` of ``total`` parts from ``start`` on in the lanes ``at``."""
-        part = self.width[at] // total.astype(U)
-        self.low[at] += start.astype(U) * part
-        self.width[at] = part * size.astype(U)
+    def narrow(self, at: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: np.ndarray | np.uint64) -> None:
+        """Keep ``size`` of ``total`` parts from ``start`` on in the lanes ``at``; all are 64-bit and unsigned."""
+        part = self.width[at] // total
+        low, width = self.low[at] + start * part, part * size
+        self.low[at], self.width[at] = low, width
+        at = self.every[at]
         while len(at):
-            low, width = self.low[at], self.width[at]
             settled = (low ^ (low + width)) < SETTLED
-            tight = ~settled & (width < NARROW)
-            at, low, width, tight = (x[settled | tight] for x in (at, low, width, tight))
-            if not len(at):
+            moved = np.flatnonzero(settled | (width < NARROW))
+            if not len(moved):
                 return
-            width = np.where(tight, (~low + U(1)) & (NARROW - U(1)), width)
+            at, low, width, settled = at[moved], low[moved], width[moved], settled[moved]
             self._shift(at)
-            self.low[at], self.width[at] = low << U(16), width << U(16)
+            low, width = low << U(16), np.where(settled, width, (~low + U(1)) & (NARROW - U(1))) << U(16)
+            self.low[at], self.width[at] = low, width
 
     def finish(self) -> list[bytes]:
-        every = np.arange(len(self.low))
         for _ in range(4):
-            self._shift(every)
+            self._shift(self.every)
             self.low <<= U(16)
         return [row[:n].tobytes() for row, n in zip(self.out, self.used)]
 
@@ -69,16 +68,15 @@ class Decoder(Encoder):
             row[:len(part) // 2] = np.frombuffer(part, "<u2")
         self.code = np.zeros(len(parts), U)
         for _ in range(4):
-            self._shift(np.arange(len(parts)))
+            self._shift(self.every)
 
     def _shift(self, lanes: np.ndarray) -> None:
         unit = self.out[lanes, np.minimum(self.used[lanes], self.out.shape[1] - 1)]
         self.code[lanes] = (self.code[lanes] << U(16)) | unit.astype(U)
         self.used[lanes] += 1
 
-    def target(self, at: np.ndarray, total: np.ndarray) -> np.ndarray:
-        total = total.astype(U)
-        return np.minimum((self.code[at] - self.low[at]) // (self.width[at] // total), total - U(1)).astype(np.int64)
+    def target(self, at: np.ndarray | slice, total: np.ndarray | np.uint64) -> np.ndarray:
+        return np.minimum((self.code[at] - self.low[at]) // (self.width[at] // total), total - U(1)).view(np.int64)
 
 
 class Frequencies:
@@ -91,7 +89,7 @@ class Frequencies:
     def renew(self) -> None:
         size = self.counts * (TOTAL - len(self.counts)) // self.counts.sum() + 1
         size[0] += TOTAL - size.sum()
-        self.size, self.start = size, np.cumsum(size) - size
+        self.size, self.start = size.astype(U), (np.cumsum(size) - size).astype(U)
         self.owner = np.repeat(np.arange(len(size)), size)
 
     def learn(self, ids: np.ndarray) -> None:
@@ -102,9 +100,9 @@ class Frequencies:
 def _pass(steps: int, lanes: int, alphabet: int, coder: Encoder, known: np.ndarray | None) -> np.ndarray:
     """Code ``known`` (steps x lanes), or read it back when it is None, with one shared model."""
     ids = known if known is not None else np.zeros((steps, lanes), np.int64)
-    single, every = Frequencies(alphabet), np.arange(lanes)
-    after_one, after_two = np.zeros(alphabet, np.int64), np.zeros(1 << PAIR_BITS, np.int64)
-    trust_one, trust_two = np.zeros(alphabet, np.int64), np.zeros(1 << PAIR_BITS, np.int64)
+    single, every, whole = Frequencies(alphabet), slice(None), U(TOTAL)
+    after_one, after_two = np.zeros(alphabet, np.int32), np.zeros(1 << PAIR_BITS, np.int32)
+    trust_one, trust_two = np.zeros(alphabet, np.int8), np.zeros(1 << PAIR_BITS, np.int8)
     outcomes = np.ones((32, 3), np.int64)  # per state: second-order guess held, first-order guess held, neither
     last = before = np.zeros(lanes, np.int64)
     learned = 0
@@ -113,30 +111,32 @@ def _pass(steps: int, lanes: int, alphabet: int, coder: Encoder, known: np.ndarr
             single.learn(ids[learned:t])
             learned = t
         pair = (before * 0x9E3779B1 + last * 0x85EBCA6B >> 7) & ((1 << PAIR_BITS) - 1)
-        two, one = after_two[pair], after_one[last]
-        state = trust_two[pair] * 8 + trust_one[last] * 2 + (two == one)
-        sizes = outcomes[state]
-        ends = np.cumsum(sizes, 1)
+        two, one, sure_two, sure_one = after_two[pair], after_one[last], trust_two[pair], trust_one[last]
+        state = (sure_two * 8 + sure_one * 2 + (two == one)).astype(np.int64)
+        ends = np.cumsum(outcomes, 1)
+        total = ends[:, 2].astype(U)[state]
         if known is not None:
             now = ids[t]
-            outcome = np.where(now == two, 0, np.where(now == one, 1, 2))
+            held_two, held_one = now == two, now == one
+            outcome = np.where(held_two, 0, 2 - held_one)
         else:
-            value = coder.target(every, ends[:, 2])
-            outcome = (value >= ends[:, 0]).astype(np.int64) + (value >= ends[:, 1])
-        size = sizes[every, outcome]
-        coder.narrow(every, ends[every, outcome] - size, size, ends[:, 2])
+            value = coder.target(every, total)
+            outcome = (value >= ends[:, 0][state]).astype(np.int64) + (value >= ends[:, 1][state])
+        place = state * 3 + outcome
+        coder.narrow(every, (ends - outcomes).ravel().astype(U)[place], outcomes.ravel().astype(U)[place], total)
         rare = np.flatnonzero(outcome == 2)
-        total = np.full(len(rare), TOTAL)
         if known is None:
-            now = np.where(outcome == 0, two, one)
-            now[rare] = single.owner[coder.target(rare, total)]
+            now = np.where(outcome == 0, two, one).astype(np.int64)
+            now[rare] = single.owner[coder.target(rare, whole)]
             ids[t] = now
-        coder.narrow(rare, single.start[now[rare]], single.size[now[rare]], total)
-        outcomes += 4 * np.bincount(state * 3 + outcome, minlength=96).reshape(32, 3)
+            held_two, held_one = now == two, now == one
+        new = now[rare]
+        coder.narrow(rare, single.start[new], single.size[new], whole)
+        outcomes += 4 * np.bincount(place, minlength=96).reshape(32, 3)
         if outcomes.max() > 1 << 24:
             outcomes = outcomes // 2 + 1
-        trust_two[pair] = np.where(now == two, np.minimum(trust_two[pair] + 1, 3), 0)
-        trust_one[last] = np.where(now == one, np.minimum(trust_one[last] + 1, 3), 0)
+        trust_two[pair] = np.minimum(sure_two + 1, 3) * held_two
+        trust_one[last] = np.minimum(sure_one + 1, 3) * held_one
         after_two[pair], after_one[last] = now, now
         before, last = last, now
     return ids

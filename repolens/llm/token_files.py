@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,7 @@ from repolens.sources.tables import read_table
 BEYOND_LATIN = re.compile("[^\x00-\xff]")
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Documents encoded together.
-ROWS = 2_000
+ROWS = 4_000
 BLOCK_TOKENS = 1_000_000
 SCHEMA = "part int, block int, doc_ids array<long>, lengths array<long>, codes binary"
 
@@ -102,7 +103,7 @@ class ChunkIds(dict):
         """Ids of each distinct chunk, which of them stands at each place, and where each text begins."""
         split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
         places = split.flatten().dictionary_encode()
-        chunks = places.dictionary.to_pylist()
+        chunks = places.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn(set(chunks))
         return list(map(self.__getitem__, chunks)), places.indices.to_numpy(), split.offsets.to_numpy()
 
@@ -117,10 +118,16 @@ class ChunkIds(dict):
         return join_chunks(*self.look_up(texts))
 
 
+@lru_cache(maxsize=1)
+def remembered_chunks(vocabulary: str) -> ChunkIds:
+    """The chunks of a Python worker, which go on from task to task."""
+    return ChunkIds(vocabulary)
+
+
 def encode_documents(vocabulary: str, end: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, docs, lengths, held, part, number = [], [], [], 0, None, 0
-        chunks = ChunkIds(vocabulary)
+        chunks = remembered_chunks(vocabulary)
 
         def block() -> pa.RecordBatch:
             code = encode_block(np.concatenate(ids))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from repolens.llm.range_coder import decode_block, encode_block
+from repolens.llm.range_coder import HEADER, decode_block, encode_block
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 255, 1000, 40_000])
@@ -30,3 +30,10 @@ def test_damage_is_found():
     block[-3] ^= 1
     with pytest.raises(ValueError):
         decode_block(bytes(block))
+
+
+def test_large_blocks_advance_in_thousands_of_lanes():
+    ids = np.minimum(np.random.default_rng(3).zipf(1.3, 1_000_000), 49_407)
+    block = encode_block(ids)
+    assert HEADER.unpack_from(block)[2] == len(ids) // 256
+    assert np.array_equal(decode_block(block), ids)
